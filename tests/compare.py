@@ -26,7 +26,7 @@ def _value(x):
         x = float(x)
         if math.isnan(x):
             return None
-        return int(x) if x.is_integer() else round(x, 6)
+        return int(x) if x.is_integer() else x
     if type(x).__name__.startswith(("int", "uint")):
         return int(x)
     if isinstance(x, pd.Timestamp):
@@ -38,11 +38,25 @@ def _value(x):
     return x
 
 
+def _sort_key(row: tuple) -> tuple:
+    return tuple((v is None, isinstance(v, str), round(v, 4) if isinstance(v, float) else v)
+                 if v is not None else (True, False, 0) for v in row)
+
+
 def rows(frame: pd.DataFrame) -> list[tuple]:
     out = [tuple(_value(v) for v in rec) for rec in frame.itertuples(index=False, name=None)]
-    return sorted(out, key=lambda r: tuple((v is None, str(type(v)), v if v is not None else 0)
-                                          for v in r))
+    return sorted(out, key=_sort_key)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    return a == b
 
 
 def same_rows(left: pd.DataFrame, right: pd.DataFrame) -> bool:
-    return len(left) == len(right) and rows(left) == rows(right)
+    """True when both frames hold the same bag of rows, floats compared with tolerance."""
+    if len(left) != len(right) or len(left.columns) != len(right.columns):
+        return False
+    return all(len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+               for a, b in zip(rows(left), rows(right)))
