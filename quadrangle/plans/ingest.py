@@ -49,14 +49,18 @@ def _empty(spark: SparkSession, ddl: str) -> DataFrame:
     return spark.createDataFrame([], ddl)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def read_table(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """A written table, or an empty one with the declared schema when none exists yet."""
-    try:
+    if path_exists(spark, path):
         return spark.read.schema(ddl).parquet(path)
-    except Exception as exc:  # a path that does not exist yet is an empty table
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return _empty(spark, ddl)
-        raise
+    return _empty(spark, ddl)
 
 
 def _keys(df: DataFrame | None, col: str, spark: SparkSession) -> DataFrame:
