@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrangle.session import work_dir
+from quadrangle.session import checkpointed, work_dir
 
 MAX_ROUNDS = 10_000
 
@@ -32,7 +32,7 @@ def closure(edges: DataFrame) -> DataFrame:
     """
     spark = edges.sparkSession
     folder = work_dir(spark, "closure")
-    edges = edges.checkpoint(eager=True)
+    edges = checkpointed(edges)
     edges.withColumn("steps", F.lit(1)).write.parquet(f"{folder}/round=1")
     for rnd in range(2, MAX_ROUNDS):
         reach = spark.read.parquet(folder).select("src", "dst", "steps")
@@ -65,16 +65,16 @@ def longest_chain(edges: DataFrame, nodes: DataFrame, reach: DataFrame) -> DataF
     tainted = (reach.join(cyclic, F.col("dst") == F.col("_c"), "left_semi").select("src")
                .union(cyclic.select(F.col("_c").alias("src"))).distinct()
                .withColumnRenamed("src", "_bad"))
-    clean = edges.join(tainted, F.col("src") == F.col("_bad"), "left_anti").checkpoint(eager=True)
-    depth = nodes.select("course_id", F.lit(0).alias("depth")).checkpoint(eager=True)
+    clean = checkpointed(edges.join(tainted, F.col("src") == F.col("_bad"), "left_anti"))
+    depth = checkpointed(nodes.select("course_id", F.lit(0).alias("depth")))
     for _ in range(MAX_ROUNDS):
         proposed = (clean.join(depth.withColumnRenamed("course_id", "dst").withColumnRenamed(
                         "depth", "_d"), "dst", "left")
                     .groupBy("src").agg((F.max(F.coalesce("_d", F.lit(0))) + 1).alias("_new")))
-        updated = (depth.join(proposed, depth.course_id == proposed.src, "left")
-                   .select("course_id", F.greatest("depth", F.coalesce("_new", F.lit(0)))
-                           .alias("depth"), (F.col("_new") > F.col("depth")).alias("_grew"))
-                   .checkpoint(eager=True))
+        updated = checkpointed(
+            depth.join(proposed, depth.course_id == proposed.src, "left")
+            .select("course_id", F.greatest("depth", F.coalesce("_new", F.lit(0))).alias("depth"),
+                    (F.col("_new") > F.col("depth")).alias("_grew")))
         grew = updated.filter(F.col("_grew")).limit(1).count() > 0
         depth = updated.drop("_grew")
         if not grew:

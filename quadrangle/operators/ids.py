@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quadrangle.session import checkpointed
+
 
 def assign_ids(df: DataFrame, id_col: str = "id", existing_ids: DataFrame | None = None) -> DataFrame:
     """Keep given ids; give NULL-id rows ``M+1 .. M+k`` with no gaps or repeats.
@@ -26,10 +28,9 @@ def assign_ids(df: DataFrame, id_col: str = "id", existing_ids: DataFrame | None
     top = highest.agg(F.coalesce(F.max("m"), F.lit(0)).cast("bigint").alias("m")).first()["m"]
 
     given = df.filter(F.col(id_col).isNotNull())
-    missing = (df.filter(F.col(id_col).isNull())
-               .withColumn("_part", F.spark_partition_id())
-               .withColumn("_pos", F.monotonically_increasing_id())
-               .checkpoint(eager=True))
+    missing = checkpointed(df.filter(F.col(id_col).isNull())
+                           .withColumn("_part", F.spark_partition_id())
+                           .withColumn("_pos", F.monotonically_increasing_id()))
     # monotonically_increasing_id = partition index << 33 | position in partition
     missing = missing.withColumn("_pos", F.col("_pos") - F.shiftleft(F.col("_part").cast("bigint"), 33))
     sizes = missing.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

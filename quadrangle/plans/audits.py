@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from quadrangle.operators.ids import assign_ids
 from quadrangle.operators.rules import REASON, first_reason
@@ -142,7 +143,7 @@ def run_validate_attendance(spark: SparkSession, root: str) -> DataFrame:
                                read_raw(spark, root, "enrollments"))
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def normalize_name(names: pd.Series) -> pd.Series:
     """Unicode NFC, trimmed, inner white space collapsed to one space, case-folded."""
     return names.map(lambda s: None if s is None else

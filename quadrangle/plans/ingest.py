@@ -25,7 +25,7 @@ from quadrangle.operators.rules import (REASON, any_null, coerce_decimal, first_
 from quadrangle.plans.lending import loan_days
 from quadrangle.sources.schemas import STORED
 from quadrangle.sources.tables import read_raw
-from quadrangle.session import work_dir
+from quadrangle.session import checkpointed, work_dir
 
 # The campus e-mail domain and the shortest password, in bytes, the users rule accepts.
 EMAIL_DOMAIN = "@email.com"
@@ -298,7 +298,7 @@ def load(checked: DataFrame, table: str, target: str, quarantine: str,
     rows even if executors are lost. With ``on_error="raise"`` any reject raises
     ``IngestError`` before anything is written.
     """
-    checked = checked.checkpoint(eager=True)
+    checked = checkpointed(checked)
     counts = checked.agg(F.count(F.lit(1)).alias("n"),
                          F.count(F.col(REASON)).alias("bad")).first()
     if on_error == "raise" and counts["bad"]:
@@ -368,7 +368,7 @@ def load_step(spark: SparkSession, raw_root: str, run: CampusLoad, table: str) -
         checked = check_loans(raw("loans"), run.table(spark, "users"), run.as_of)
     elif table == "bus":
         checked = check_bus_schedule(raw("departures"), raw("stops"))
-        checked = checked.checkpoint(eager=True)
+        checked = checkpointed(checked)
         stats = {}
         for source in ("departures", "stops"):
             part = checked.filter(F.col("source") == source)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall-clock dates and adaptive execution,
 # which coalesces small shuffle partitions and splits skewed join partitions.
@@ -47,13 +47,34 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return current
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The shared folder the session names in ``spark.checkpoint.dir``.
+
+    Also points the context's checkpoint directory at it, so ``checkpoint()``
+    writes there. Raises when the session names no such folder.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job output")
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(base)
+    return base
+
+
 def work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder path, unique to this call, under the shared checkpoint folder.
 
     Jobs that write tables, quarantines, stream checkpoints or lineage cuts put
     them here, so every executor sees the same files.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job output")
-    return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+
+    A reliable checkpoint survives the loss of the executors that computed it,
+    and a plan that reads it is never recomputed differently.
+    """
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
