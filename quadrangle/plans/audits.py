@@ -194,7 +194,7 @@ def coerce_temporal(texts: DataFrame, kind: str = "kind", text: str = "text") ->
     3 hour digits, minutes and seconds under 60, at most 838:59:59 (hours not wrapped).
     """
     is_date, is_time = F.col(kind) == "date", F.col(kind) == "time"
-    parsed_date = F.when(F.col(text).rlike(DATE_PATTERN), F.try_to_date(F.col(text), F.lit("yyyy-MM-dd")))
+    parsed_date = F.when(F.col(text).rlike(DATE_PATTERN), F.try_to_date(F.col(text), "yyyy-MM-dd"))
     secs = F.when(
         F.col(text).rlike(TIME_PATTERN),
         F.regexp_extract(F.col(text), TIME_PATTERN, 1).cast("int") * 3600
