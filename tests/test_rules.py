@@ -191,3 +191,16 @@ def test_all_or_nothing_raises_and_writes_nothing(spark, tmp_path):
                     .withColumn("status", F.lit("P")), "attendance", target,
                     str(tmp_path / "q"), on_error="raise")
     assert not ingest.path_exists(spark, target)
+
+
+def test_global_ranks_distributed_path(spark, monkeypatch):
+    from quadrangle.operators import ranking
+    monkeypatch.setattr(ranking, "SINGLE_TASK_BYTES", -1)
+    values = [float(v % 13) for v in range(200)] + [None, None]
+    df = spark.createDataFrame([(v,) for v in values], "v double").repartition(5)
+    dense = {r.v: r.rank for r in ranking.dense_rank_desc(df, "v").collect()}
+    gaps = {r.v: r.rank for r in ranking.rank_desc(df, "v").collect()}
+    distinct = sorted({v for v in values if v is not None}, reverse=True)
+    assert dense == {**{v: i + 1 for i, v in enumerate(distinct)}, None: len(distinct) + 1}
+    above = {v: sum(1 for x in values if x is not None and x > v) for v in distinct}
+    assert gaps == {**{v: above[v] + 1 for v in distinct}, None: 201}
