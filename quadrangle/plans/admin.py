@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quadrangle.functions import sql_functions
 from quadrangle.operators.rules import (REASON, any_null, apply_defaults, first_reason,
                                         flag_repeated_keys, too_long)
-from quadrangle.plans.ingest import IngestError, load, read_table
+from quadrangle.plans.ingest import IngestError, accepted_path, load, read_table
 from quadrangle.plans.jobs import write_snapshot
 from quadrangle.session import work_dir
 from quadrangle.sources.catalog import setup_campus_database, teardown_campus_database
@@ -97,10 +97,10 @@ def load_reference_tables(spark: SparkSession, root: str, folder: str) -> DataFr
     results = []
     for table, check in (("departments", check_departments), ("levels", check_levels),
                          ("credit_fees", check_credit_fees)):
-        target = f"{folder}/{table}"
+        target = accepted_path(f"{folder}/{table}")
         try:
-            stats = load(check(read_raw(spark, root, table)), table, target,
-                         f"{folder}/quarantine/{table}", on_error="raise")
+            stats = load(check(read_raw(spark, root, table)), table, f"{folder}/{table}",
+                         on_error="raise")
             n_read, n_rejected = stats["n_read"], stats["n_rejected"]
         except IngestError as err:
             n_read, n_rejected = err.n_rows, err.n_rejected

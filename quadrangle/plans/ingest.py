@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quadrangle.operators.ids import assign_ids
@@ -25,7 +25,7 @@ from quadrangle.operators.rules import (REASON, any_null, coerce_decimal, first_
 from quadrangle.plans.lending import loan_days
 from quadrangle.sources.schemas import STORED
 from quadrangle.sources.tables import read_raw
-from quadrangle.session import checkpointed, work_dir
+from quadrangle.session import staged, work_dir
 
 # The campus e-mail domain and the shortest password, in bytes, the users rule accepts.
 EMAIL_DOMAIN = "@email.com"
@@ -289,40 +289,61 @@ def _stored(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(name).cast(dtype).alias(name) for name, dtype in cols])
 
 
-def load(checked: DataFrame, table: str, target: str, quarantine: str,
-         on_error: str = "quarantine") -> dict:
-    """Write a checked batch: accepted rows to ``target``, rejects to ``quarantine``.
+def accepted_path(table_root: str) -> str:
+    return f"{table_root}/outcome=accepted"
 
-    The checked batch is checkpointed to the shared checkpoint folder first, so
-    validation runs once and both writes (and the reject test) see the same
-    rows even if executors are lost. With ``on_error="raise"`` any reject raises
-    ``IngestError`` before anything is written.
+
+def rejected_path(table_root: str) -> str:
+    return f"{table_root}/outcome=rejected"
+
+
+def load(checked: DataFrame, table: str, table_root: str, on_error: str = "quarantine") -> dict:
+    """Write a checked batch under ``table_root``: accepted rows and quarantined rejects.
+
+    Accepted rows land in ``outcome=accepted`` (the loaded table, stored columns)
+    and rejects with their reason in ``outcome=rejected``. In quarantine mode one
+    partitioned write does both, so validation runs once; counts are observed
+    during that write. With ``on_error="raise"`` the checked batch is
+    staged in the shared folder first and any reject raises ``IngestError``
+    before anything is written to ``table_root``.
     """
-    checked = checkpointed(checked)
-    counts = checked.agg(F.count(F.lit(1)).alias("n"),
-                         F.count(F.col(REASON)).alias("bad")).first()
-    if on_error == "raise" and counts["bad"]:
-        raise IngestError(table, counts["bad"], counts["n"])
-    _stored(checked.filter(F.col(REASON).isNull()), table).write.mode("append").parquet(target)
-    if counts["bad"]:
-        checked.filter(F.col(REASON).isNotNull()).write.mode("append").parquet(quarantine)
+    if on_error == "raise":
+        checked = staged(checked, f"checked-{table}")
+        counts = checked.agg(F.count(F.lit(1)).alias("n"),
+                             F.count(F.col(REASON)).alias("bad")).first()
+        if counts["bad"]:
+            raise IngestError(table, counts["bad"], counts["n"])
+        _stored(checked, table).write.mode("append").parquet(accepted_path(table_root))
+        return {"table": table, "n_read": counts["n"], "n_rejected": 0}
+    status = F.when(F.col(REASON).isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
+    typed = dict(f.strip().split(" ", 1) for f in STORED[table].split(", "))
+    cols = ([F.col(c).cast(t).alias(c) for c, t in typed.items()]
+            + [F.col(c) for c in checked.columns if c not in typed] + [status.alias("outcome")])
+    tally = Observation(f"load-{table}")
+    observed = checked.select(*cols).observe(
+        tally, F.count(F.lit(1)).alias("n"), F.count(F.col(REASON)).alias("bad"))
+    observed.write.mode("append").partitionBy("outcome").parquet(table_root)
+    counts = tally.get
     return {"table": table, "n_read": counts["n"], "n_rejected": counts["bad"]}
 
 
 @dataclass
 class CampusLoad:
-    """Where one load run writes: ``root/<table>`` and ``root/quarantine/<table>``."""
+    """Where one load run writes: ``root/<table>/outcome=accepted|rejected``."""
 
     root: str
     as_of: dt.date = field(default_factory=dt.date.today)
     on_error: str = "quarantine"
     stats: dict = field(default_factory=dict)
 
-    def target(self, table: str) -> str:
+    def table_root(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def target(self, table: str) -> str:
+        return accepted_path(self.table_root(table))
+
     def quarantine(self, table: str) -> str:
-        return f"{self.root}/quarantine/{table}"
+        return rejected_path(self.table_root(table))
 
     def table(self, spark: SparkSession, table: str) -> DataFrame:
         return read_table(spark, self.target(table), STORED[table])
@@ -368,17 +389,15 @@ def load_step(spark: SparkSession, raw_root: str, run: CampusLoad, table: str) -
         checked = check_loans(raw("loans"), run.table(spark, "users"), run.as_of)
     elif table == "bus":
         checked = check_bus_schedule(raw("departures"), raw("stops"))
-        checked = checkpointed(checked)
         stats = {}
         for source in ("departures", "stops"):
             part = checked.filter(F.col("source") == source)
-            stats[source] = load(part, source, run.target(source), run.quarantine(source),
-                                 run.on_error)
+            stats[source] = load(part, source, run.table_root(source), run.on_error)
         run.stats.update(stats)
         return stats
     else:
         raise ValueError(f"unknown table {table}")
-    stats = load(checked, table, run.target(table), run.quarantine(table), run.on_error)
+    stats = load(checked, table, run.table_root(table), run.on_error)
     run.stats[table] = stats
     return stats
 

@@ -79,3 +79,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """
     shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet under a fresh folder of the shared folder and read it back.
+
+    A columnar lineage cut: cheaper to write and scan than a row checkpoint,
+    and the plan reading it never recomputes (or re-randomizes) what it holds.
+    """
+    path = work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -188,8 +188,7 @@ def test_all_or_nothing_raises_and_writes_nothing(spark, tmp_path):
     with pytest.raises(ingest.IngestError):
         ingest.load(checked.withColumn("course_id", F.lit(None).cast("decimal(7,2)"))
                     .withColumn("date", F.lit(None).cast("date"))
-                    .withColumn("status", F.lit("P")), "attendance", target,
-                    str(tmp_path / "q"), on_error="raise")
+                    .withColumn("status", F.lit("P")), "attendance", target, on_error="raise")
     assert not ingest.path_exists(spark, target)
 
 
