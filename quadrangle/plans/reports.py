@@ -500,3 +500,79 @@ def library_loans(books: DataFrame, loans: DataFrame, users: DataFrame) -> DataF
             .join(people, F.col("borrower_id") == F.col("_netid"), "inner")
             .select("book_id", "borrower_id", "full_name", "email", "title",
                     "borrow_date", "due_date"))
+
+
+# --- department heads, attendance by modality ------------------------------------------
+
+def department_heads(departments: DataFrame, appointments: DataFrame,
+                     users: DataFrame, levels: DataFrame) -> DataFrame:
+    """Each department with its head's name and pay grade designation.
+
+    ``head_id`` points at an appointment id; departments without a head, or
+    whose head appointment, person or grade is unknown, keep NULLs (left joins).
+    Appointment ids and netids may repeat, which multiplies rows.
+    """
+    heads = appointments.select(F.col("id").alias("_aid"), F.col("netid").alias("head_netid"),
+                                F.col("level_num").alias("_lvl"))
+    people = users.select(F.col("netid").alias("_netid"), full_name().alias("head_name"))
+    grades = levels.select(F.col("level").alias("_level"), F.col("designation").alias(
+        "head_designation"))
+    return (departments.join(heads, departments.head_id == F.col("_aid"), "left")
+            .join(people, F.col("head_netid") == F.col("_netid"), "left")
+            .join(grades, F.col("_lvl") == F.col("_level"), "left")
+            .select(F.col("id").alias("department_id"), F.col("name").alias("department_name"),
+                    "school", "head_netid", "head_name", "head_designation"))
+
+
+DEPARTMENT_HEADS_SQL = """
+SELECT d.id AS department_id, d.name AS department_name, d.school, a.netid AS head_netid,
+       u.first_name || ' ' || u.last_name AS head_name, l.designation AS head_designation
+FROM departments d LEFT JOIN appointments a ON d.head_id = a.id
+LEFT JOIN users u ON a.netid = u.netid
+LEFT JOIN levels l ON a.level_num = l.level
+"""
+
+
+def run_department_heads(spark: SparkSession, root: str) -> DataFrame:
+    return department_heads(*(read_raw(spark, root, t)
+                              for t in ("departments", "appointments", "users", "levels")))
+
+
+def attendance_by_modality(attendance: DataFrame, courses: DataFrame) -> DataFrame:
+    """Present and absent marks and percentage present per course term and modality.
+
+    Marks are first reduced to counts per course (a partial aggregation), and
+    only those counts meet the catalogue, whose codes are upper-cased; a course
+    listed twice counts under each of its rows. Marks of unknown courses drop out.
+    """
+    per_course = (attendance.filter(F.col("status").isin("P", "A")).groupBy("course_id")
+                  .agg(F.count(F.when(F.col("status") == "P", 1)).alias("_p"),
+                       F.count(F.when(F.col("status") == "A", 1)).alias("_a")))
+    catalog = courses.select(F.col("course_id").alias("_cid"), F.upper("term").alias("term"),
+                             F.upper("modality").alias("modality"))
+    totals = (per_course.join(catalog, F.col("course_id") == F.col("_cid"), "inner")
+              .groupBy("term", "modality")
+              .agg(F.sum("_p").cast("bigint").alias("present"),
+                   F.sum("_a").cast("bigint").alias("absent")))
+    return totals.withColumn("pct_present", pct_half_up("present", F.col("present")
+                                                         + F.col("absent")))
+
+
+ATTENDANCE_BY_MODALITY_SQL = """
+WITH p AS (SELECT course_id, count(*) FILTER (WHERE status = 'P') AS p,
+                  count(*) FILTER (WHERE status = 'A') AS a
+           FROM attendance WHERE status IN ('P', 'A') GROUP BY course_id),
+t AS (SELECT upper(c.term) AS term, upper(c.modality) AS modality, sum(p.p) AS present,
+             sum(p.a) AS absent
+      FROM p JOIN courses c ON p.course_id = c.course_id GROUP BY ALL)
+SELECT term, modality, CAST(present AS BIGINT) AS present, CAST(absent AS BIGINT) AS absent,
+       CASE WHEN present + absent > 0 THEN
+       CAST(CAST((20000 * present + (present + absent)) // (2 * (present + absent))
+                 AS DECIMAL(18,0)) * 0.01 AS DECIMAL(5,2)) END AS pct_present
+FROM t
+"""
+
+
+def run_attendance_by_modality(spark: SparkSession, root: str) -> DataFrame:
+    return attendance_by_modality(read_raw(spark, root, "attendance"),
+                                  read_raw(spark, root, "courses"))
