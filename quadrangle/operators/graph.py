@@ -1,21 +1,24 @@
 """Walks over the prerequisite graph as iterated joins.
 
-Edges are distinct (course_id, prerequisite_id) pairs. The transitive closure
-is found breadth first: each round joins the newest pairs to the edges and
-keeps only pairs not seen before, so a pair's first appearance carries its
-shortest distance and cycles end the walk. Every round is written to the
-shared working folder, which bounds the lineage by one round and lets a
-lost executor recompute only that round.
+Edges are distinct (course_id, prerequisite_id) pairs. Walks are found by
+path doubling: each round joins the table of known pairs with itself, so after
+round k every pair joined by a path of at most 2^k edges is known, and a chain
+of length L needs about log2(L) rounds rather than L. Shortest distances combine
+by ``min`` (cycles then end the walk); longest chains combine by ``max`` over
+the acyclic part only. Each round is written to the shared working folder and
+read back, which bounds the lineage by one round and lets a lost executor
+recompute only that round; the row count and step total observed during the
+write decide whether another round is needed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from quadrangle.session import checkpointed, work_dir
+from quadrangle.session import work_dir
 
-MAX_ROUNDS = 10_000
+MAX_ROUNDS = 64
 
 
 def prerequisite_edges(courses: DataFrame) -> DataFrame:
@@ -24,28 +27,38 @@ def prerequisite_edges(courses: DataFrame) -> DataFrame:
             .distinct())
 
 
-def closure(edges: DataFrame) -> DataFrame:
-    """(src, dst, steps): every pair joined by a path, with the fewest edges.
+def _write_round(pairs: DataFrame, path: str) -> tuple[int, int]:
+    tally = Observation("round")
+    pairs.observe(tally, F.count(F.lit(1)).alias("n"),
+                  F.coalesce(F.sum("steps"), F.lit(0)).alias("total")).write.parquet(path)
+    return tally.get["n"], tally.get["total"]
 
-    Each round's new pairs are written as one more part of a table under the
-    shared working folder; the table read back is the set of pairs seen so far.
-    """
+
+def _doubling(edges: DataFrame, combine, label: str) -> DataFrame:
+    """Pairs (src, dst, steps) joined by a walk, with ``combine`` (min or max) of their lengths."""
     spark = edges.sparkSession
-    folder = work_dir(spark, "closure")
-    edges = checkpointed(edges)
-    edges.withColumn("steps", F.lit(1)).write.parquet(f"{folder}/round=1")
-    for rnd in range(2, MAX_ROUNDS):
-        reach = spark.read.parquet(folder).select("src", "dst", "steps")
-        frontier = spark.read.parquet(f"{folder}/round={rnd - 1}")
-        nxt = (frontier.alias("f").join(edges.alias("e"), F.col("f.dst") == F.col("e.src"))
-               .select(F.col("f.src").alias("src"), F.col("e.dst").alias("dst"),
-                       (F.col("f.steps") + 1).alias("steps"))
-               .dropDuplicates(["src", "dst"])
-               .join(reach.select("src", "dst"), ["src", "dst"], "left_anti"))
-        nxt.write.parquet(f"{folder}/round={rnd}")
-        if spark.read.parquet(f"{folder}/round={rnd}").isEmpty():
+    folder = work_dir(spark, label)
+    path = f"{folder}/round=0"
+    seen = _write_round(edges.select("src", "dst", F.lit(1).alias("steps")), path)
+    for rnd in range(1, MAX_ROUNDS):
+        known = spark.read.parquet(path)
+        a, b = known.alias("a"), known.alias("b")
+        longer = (a.join(b, F.col("a.dst") == F.col("b.src"))
+                  .select(F.col("a.src").alias("src"), F.col("b.dst").alias("dst"),
+                          (F.col("a.steps") + F.col("b.steps")).alias("steps")))
+        merged = (known.unionByName(longer).groupBy("src", "dst")
+                  .agg(combine("steps").alias("steps")))
+        path = f"{folder}/round={rnd}"
+        now = _write_round(merged, path)
+        if now == seen:
             break
-    return spark.read.parquet(folder).select("src", "dst", "steps")
+        seen = now
+    return spark.read.parquet(path)
+
+
+def closure(edges: DataFrame) -> DataFrame:
+    """(src, dst, steps): every pair joined by a path, with the fewest edges."""
+    return _doubling(edges, F.min, "closure")
 
 
 def cycle_members(reach: DataFrame) -> DataFrame:
@@ -58,27 +71,18 @@ def longest_chain(edges: DataFrame, nodes: DataFrame, reach: DataFrame) -> DataF
     """(course_id, depth): longest edge count below each node; NULL if a cycle is reachable.
 
     Nodes reaching a cycle are set aside first; on the remaining acyclic part
-    depth is relaxed round by round (depth = 1 + max depth of targets, targets
-    unknown as nodes having depth 0) until nothing changes.
+    every walk is a path, so the longest path per pair is found by doubling
+    with ``max``, and a node's depth is its longest path to anything (targets
+    that are not nodes end a chain). Nodes without edges have depth 0.
     """
     cyclic = cycle_members(reach).select(F.col("course_id").alias("_c"))
     tainted = (reach.join(cyclic, F.col("dst") == F.col("_c"), "left_semi").select("src")
                .union(cyclic.select(F.col("_c").alias("src"))).distinct()
                .withColumnRenamed("src", "_bad"))
-    clean = checkpointed(edges.join(tainted, F.col("src") == F.col("_bad"), "left_anti"))
-    depth = checkpointed(nodes.select("course_id", F.lit(0).alias("depth")))
-    for _ in range(MAX_ROUNDS):
-        proposed = (clean.join(depth.withColumnRenamed("course_id", "dst").withColumnRenamed(
-                        "depth", "_d"), "dst", "left")
-                    .groupBy("src").agg((F.max(F.coalesce("_d", F.lit(0))) + 1).alias("_new")))
-        updated = checkpointed(
-            depth.join(proposed, depth.course_id == proposed.src, "left")
-            .select("course_id", F.greatest("depth", F.coalesce("_new", F.lit(0))).alias("depth"),
-                    (F.col("_new") > F.col("depth")).alias("_grew")))
-        grew = updated.filter(F.col("_grew")).limit(1).count() > 0
-        depth = updated.drop("_grew")
-        if not grew:
-            break
-    return (depth.join(tainted, F.col("course_id") == F.col("_bad"), "left")
-            .select("course_id", F.when(F.col("_bad").isNull(), F.col("depth"))
+    clean = edges.join(tainted, F.col("src") == F.col("_bad"), "left_anti")
+    longest = (_doubling(clean, F.max, "chains").groupBy("src")
+               .agg(F.max("steps").alias("_depth")))
+    return (nodes.join(longest, nodes.course_id == longest.src, "left")
+            .join(tainted, F.col("course_id") == F.col("_bad"), "left")
+            .select("course_id", F.when(F.col("_bad").isNull(), F.coalesce("_depth", F.lit(0)))
                     .cast("int").alias("depth")))
