@@ -87,7 +87,8 @@ def apply_defaults(batch: DataFrame, schema_fields: Sequence[tuple[str, str]],
     """Fill columns the batch omits: declared default, else NULL; explicit NULLs stay.
 
     ``schema_fields`` is the target's (name, type) list; the result has exactly
-    those columns in that order.
+    those columns in that order. A default may be a column expression, such as
+    the load time.
     """
     present = set(batch.columns)
     cols = []
@@ -95,5 +96,7 @@ def apply_defaults(batch: DataFrame, schema_fields: Sequence[tuple[str, str]],
         if name in present:
             cols.append(F.col(name).cast(dtype).alias(name))
         else:
-            cols.append(F.lit(defaults.get(name)).cast(dtype).alias(name))
+            value = defaults.get(name)
+            value = value if isinstance(value, Column) else F.lit(value)
+            cols.append(value.cast(dtype).alias(name))
     return batch.select(*cols)

@@ -13,7 +13,8 @@ from quadrangle.operators.rules import (REASON, any_null, apply_defaults, first_
 from quadrangle.plans.ingest import IngestError, accepted_path, load, read_table
 from quadrangle.plans.jobs import write_snapshot
 from quadrangle.session import work_dir
-from quadrangle.sources.catalog import setup_campus_database, teardown_campus_database
+from quadrangle.sources.catalog import (insert_rows, setup_campus_database, table_counts,
+                                       teardown_campus_database)
 from quadrangle.sources.schemas import STORED
 from quadrangle.sources.tables import read_raw
 
@@ -112,3 +113,32 @@ def load_reference_tables(spark: SparkSession, root: str, folder: str) -> DataFr
 
 def run_ingest_reference_tables(spark: SparkSession, root: str) -> DataFrame:
     return load_reference_tables(spark, root, work_dir(spark, "reference-tables"))
+
+
+def publish_campus_load(spark: SparkSession, raw_root: str, namespace: str, location: str,
+                        as_of=None) -> DataFrame:
+    """Set up the namespace, run a full validated load, and append the accepted rows.
+
+    Each loaded table's accepted rows are inserted by name into the declared
+    catalog table; rejected rows stay in the load's quarantine. Returns every
+    declared table with its row count read back from the catalog.
+    """
+    from quadrangle.plans.ingest import load_campus, new_load
+    setup_campus_database(spark, namespace, location)
+    run = load_campus(spark, raw_root, new_load(spark, as_of))
+    for table in ("users", "students", "appointments", "courses", "enrollments", "attendance",
+                  "loans", "departures", "stops"):
+        insert_rows(run.table(spark, table), namespace, table)
+    for table in ("departments", "levels", "credit_fees"):
+        insert_rows(read_raw(spark, raw_root, table), namespace, table)
+    return table_counts(spark, namespace, list(STORED))
+
+
+def run_publish_campus_load(spark: SparkSession, root: str) -> DataFrame:
+    """Publish a full load into a fresh namespace; the counts are written before it is dropped."""
+    ns = _fresh_namespace()
+    counts = write_snapshot(publish_campus_load(spark, root, ns, work_dir(spark, "campus-db")),
+                            "published-counts")
+    teardown_campus_database(spark, ns)
+    return counts
+

@@ -11,8 +11,19 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadrangle.operators.rules import apply_defaults
 from quadrangle.sources.schemas import STORED, drop_order
 
+
+def declared_defaults() -> dict[str, dict]:
+    """Declared column defaults: pay grades default to salary 0, checkouts to the load time."""
+    return {"levels": {"salary": 0},
+            "asset_uses": {"out_time": F.date_trunc("second", F.current_timestamp())}}
+
+
+def fields(table: str) -> list[tuple[str, str]]:
+    return [tuple(f.strip().split(" ", 1)) for f in STORED[table].split(", ")]
+
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
@@ -62,3 +73,16 @@ def teardown_campus_database(spark: SparkSession, namespace: str) -> list[str]:
         spark.catalog.setCurrentDatabase("default")
     spark.sql(f"DROP DATABASE IF EXISTS {ns} CASCADE")
     return existed
+
+
+def insert_rows(rows: DataFrame, namespace: str, table: str, by_name: bool = True) -> None:
+    """Append rows to a declared campus table.
+
+    By name (the default), columns are matched by name, columns the rows omit
+    take their declared default or NULL, and explicit NULLs stay. By position,
+    the rows must have the table's columns in declared order.
+    """
+    target = f"{_checked(namespace)}.{_checked(table)}"
+    if by_name:
+        rows = apply_defaults(rows, fields(table), declared_defaults().get(table, {}))
+    rows.write.insertInto(target)

@@ -203,3 +203,23 @@ def test_global_ranks_distributed_path(spark, monkeypatch):
     assert dense == {**{v: i + 1 for i, v in enumerate(distinct)}, None: len(distinct) + 1}
     above = {v: sum(1 for x in values if x is not None and x > v) for v in distinct}
     assert gaps == {**{v: above[v] + 1 for v in distinct}, None: 201}
+
+
+def test_insert_by_name_fills_declared_defaults(spark, tmp_path):
+    from quadrangle.sources import catalog
+    ns = "quadrangle_insert_test"
+    catalog.setup_campus_database(spark, ns, str(tmp_path / "db"))
+    try:
+        given = spark.createDataFrame([(1, "Dean", None)], "level bigint, designation string, "
+                                                            "salary int")
+        catalog.insert_rows(given, ns, "levels")
+        catalog.insert_rows(given.drop("salary").withColumn("level", F.lit(2)), ns, "levels")
+        got = sorted((r.level, r.salary) for r in spark.table(f"{ns}.levels").collect())
+        assert got == [(1, None), (2, 0)]
+        uses = spark.createDataFrame([(7, "s000001")], "asset_id bigint, owner_id string")
+        catalog.insert_rows(uses, ns, "asset_uses")
+        row = spark.table(f"{ns}.asset_uses").first()
+        assert row.out_time is not None and row.in_time is None
+    finally:
+        assert catalog.teardown_campus_database(spark, ns)
+        assert not spark.catalog.databaseExists(ns)
