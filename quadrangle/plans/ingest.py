@@ -535,3 +535,182 @@ def ingest_all_or_nothing(spark: SparkSession, raw_root: str, run: CampusLoad) -
 def run_ingest_batch_all_or_nothing(spark: SparkSession, root: str) -> DataFrame:
     run = load_campus(spark, root, new_load(spark), upto="enrollments")
     return ingest_all_or_nothing(spark, root, run)
+
+
+# --- reference SQL for the load rules ----------------------------------------------------
+# Common table expressions restating each table's rules over the raw tables, for
+# checking the loads against another engine. Each ``*_checked`` relation has the
+# normalized columns and ``reject_reason``.
+
+_USERS_CTE = """
+u_n AS (SELECT lower(netid) AS netid, password, first_name, last_name, email, address_id, phone,
+               dob, upper(category) AS category FROM users),
+u_d AS (SELECT netid, count(*) AS c FROM u_n WHERE netid IS NOT NULL GROUP BY netid),
+users_checked AS (
+  SELECT u_n.netid, first_name, last_name, email, address_id, phone, dob, category,
+    CASE WHEN length(u_n.netid) > 8 OR length(password) > 20 OR length(first_name) > 30
+              OR length(last_name) > 30 OR length(email) > 40 OR length(phone) > 15
+              OR length(category) > 1 THEN 'too_long'
+         WHEN email IS NOT NULL AND NOT contains(lower(email), '@email.com')
+           THEN 'bad_email_domain'
+         WHEN password IS NOT NULL AND octet_length(encode(password)) < 6 THEN 'short_password'
+         WHEN password IS NULL OR first_name IS NULL OR last_name IS NULL OR email IS NULL
+              OR dob IS NULL OR category IS NULL THEN 'null_required'
+         WHEN u_n.netid IS NULL THEN 'null_key'
+         WHEN u_d.c > 1 THEN 'duplicate_key'
+    END AS reject_reason
+  FROM u_n LEFT JOIN u_d ON u_n.netid = u_d.netid),
+users_ok AS (SELECT * FROM users_checked WHERE reject_reason IS NULL)"""
+
+_STUDENTS_CTE = """
+s_n AS (SELECT id, lower(netid) AS netid, gpa, degree, major_id, minor_id, current_year,
+               completion_year, credit_hours,
+               CASE WHEN abs(gpa) < 9.995 THEN
+                 CAST(round(CAST(CAST(gpa AS VARCHAR) AS DECIMAL(18,10)), 2) AS DECIMAL(3,2))
+               END AS gpa_dec FROM students),
+s_d AS (SELECT id, count(*) AS c FROM s_n WHERE id IS NOT NULL GROUP BY id),
+students_checked AS (
+  SELECT s_n.*,
+    CASE WHEN gpa IS NOT NULL AND gpa_dec IS NULL THEN 'bad_number'
+         WHEN length(netid) > 7 OR length(degree) > 5 THEN 'too_long'
+         WHEN s_d.c > 1 THEN 'duplicate_key'
+         WHEN netid IS NOT NULL AND netid NOT IN (SELECT netid FROM users_ok) THEN 'missing_parent'
+    END AS reject_reason
+  FROM s_n LEFT JOIN s_d ON s_n.id = s_d.id),
+students_ok AS (SELECT * FROM students_checked WHERE reject_reason IS NULL)"""
+
+_APPOINTMENTS_CTE = """
+a_n AS (SELECT id, lower(netid) AS netid, upper(role) AS role, degree, department_id, level_num,
+               office FROM appointments),
+a_d AS (SELECT id, count(*) AS c FROM a_n WHERE id IS NOT NULL GROUP BY id),
+appointments_checked AS (
+  SELECT a_n.*,
+    CASE WHEN length(netid) > 7 OR length(degree) > 5 THEN 'too_long'
+         WHEN role IS NOT NULL AND role NOT IN ('FACULTY', 'STAFF') THEN 'bad_enum'
+         WHEN a_d.c > 1 THEN 'duplicate_key'
+         WHEN (netid IS NOT NULL AND netid NOT IN (SELECT netid FROM users_ok))
+           OR (department_id IS NOT NULL AND department_id NOT IN (SELECT id FROM departments))
+           OR (level_num IS NOT NULL AND level_num NOT IN (SELECT level FROM levels))
+           THEN 'missing_parent'
+    END AS reject_reason
+  FROM a_n LEFT JOIN a_d ON a_n.id = a_d.id),
+appointments_ok AS (SELECT * FROM appointments_checked WHERE reject_reason IS NULL)"""
+
+_COURSES_CTE = """
+c_n AS (SELECT course_id, name, lower(faculty_id) AS faculty_id, upper(term) AS term,
+               upper(modality) AS modality, credits, room_id, prerequisite_id FROM courses),
+c_d AS (SELECT course_id, count(*) AS c FROM c_n WHERE course_id IS NOT NULL GROUP BY course_id),
+courses_checked AS (
+  SELECT c_n.*,
+    CASE WHEN length(name) > 40 OR length(faculty_id) > 7 THEN 'too_long'
+         WHEN (term IS NOT NULL AND term NOT IN ('FALL', 'SPRING', 'SUMMER'))
+           OR (modality IS NOT NULL AND modality NOT IN ('IN-PERSON', 'ONLINE', 'HYBRID'))
+           THEN 'bad_enum'
+         WHEN c_n.course_id IS NULL THEN 'null_key'
+         WHEN c_d.c > 1 THEN 'duplicate_key'
+         WHEN faculty_id IS NOT NULL AND faculty_id NOT IN
+              (SELECT netid FROM appointments_ok WHERE role = 'FACULTY' AND netid IS NOT NULL)
+           THEN 'missing_parent'
+    END AS reject_reason
+  FROM c_n LEFT JOIN c_d ON c_n.course_id = c_d.course_id),
+courses_ok AS (SELECT * FROM courses_checked WHERE reject_reason IS NULL)"""
+
+_ENROLLMENTS_CTE = """
+e_n AS (SELECT lower(student_id) AS student_id, course_id, score,
+               CASE WHEN abs(score) < 999.995 THEN
+                 CAST(round(CAST(CAST(score AS VARCHAR) AS DECIMAL(22,10)), 2) AS DECIMAL(5,2))
+               END AS score_dec FROM enrollments),
+enrollments_checked AS (
+  SELECT student_id, course_id, score_dec AS score,
+    CASE WHEN score IS NOT NULL AND score_dec IS NULL THEN 'bad_number'
+         WHEN length(student_id) > 7 THEN 'too_long'
+         WHEN (student_id IS NOT NULL AND student_id NOT IN
+               (SELECT netid FROM students_ok WHERE netid IS NOT NULL))
+           OR (course_id IS NOT NULL AND course_id NOT IN
+               (SELECT course_id FROM courses_ok WHERE course_id IS NOT NULL))
+           THEN 'missing_parent'
+    END AS reject_reason
+  FROM e_n),
+enrollments_ok AS (SELECT * FROM enrollments_checked WHERE reject_reason IS NULL)"""
+
+_ATTENDANCE_CTE = """
+t_n AS (SELECT lower(student_id) AS student_id, course_id, date, upper(status) AS status
+        FROM attendance),
+pairs AS (SELECT DISTINCT student_id, course_id FROM enrollments_ok),
+attendance_checked AS (
+  SELECT t_n.*,
+    CASE WHEN length(t_n.student_id) > 7 THEN 'too_long'
+         WHEN status IS NOT NULL AND status NOT IN ('A', 'P') THEN 'bad_enum'
+         WHEN NOT EXISTS (SELECT 1 FROM pairs p WHERE p.student_id = t_n.student_id
+                          AND p.course_id = t_n.course_id) THEN 'not_enrolled'
+         WHEN (t_n.student_id IS NOT NULL AND t_n.student_id NOT IN
+               (SELECT netid FROM students_ok WHERE netid IS NOT NULL))
+           OR (t_n.course_id IS NOT NULL AND t_n.course_id NOT IN
+               (SELECT course_id FROM courses_ok WHERE course_id IS NOT NULL))
+           THEN 'missing_parent'
+    END AS reject_reason
+  FROM t_n)"""
+
+_LOANS_CTE = """
+l_n AS (SELECT lower(borrower_id) AS borrower_id, book_id FROM loans),
+loans_checked AS (
+  SELECT l_n.borrower_id, l_n.book_id, current_date AS borrow_date,
+    CAST(current_date + CASE upper(u.category) WHEN 'S' THEN 7 WHEN 'A' THEN 10 ELSE 5 END
+         AS DATE) AS due_date,
+    CASE WHEN length(l_n.borrower_id) > 7 THEN 'too_long'
+         WHEN l_n.borrower_id IS NOT NULL AND u.netid IS NULL THEN 'missing_parent'
+    END AS reject_reason
+  FROM l_n LEFT JOIN users_ok u ON l_n.borrower_id = u.netid)"""
+
+_BUS_CTE = """
+bus_checked AS (
+  SELECT 'departures' AS source, route, start_secs, CAST(NULL AS VARCHAR) AS stop_name,
+         CAST(NULL AS INTEGER) AS offset_secs, CAST(NULL AS VARCHAR) AS reject_reason
+  FROM departures
+  UNION ALL
+  SELECT 'stops', route, NULL, stop_name, offset_secs,
+         CASE WHEN length(stop_name) > 30 THEN 'too_long' END FROM stops)"""
+
+_CHAIN = [_USERS_CTE, _STUDENTS_CTE, _APPOINTMENTS_CTE, _COURSES_CTE, _ENROLLMENTS_CTE,
+          _ATTENDANCE_CTE, _LOANS_CTE, _BUS_CTE]
+
+
+def _with_chain(upto: int, select: str) -> str:
+    return "WITH " + ",".join(_CHAIN[:upto]) + "\n" + select
+
+
+INGEST_USERS_SQL = _with_chain(1, "SELECT * FROM users_checked")
+INGEST_COURSES_SQL = _with_chain(4, "SELECT course_id, name, faculty_id, term, modality, credits, "
+                                    "room_id, prerequisite_id, reject_reason FROM courses_checked")
+INGEST_ENROLLMENTS_SQL = _with_chain(5, "SELECT * FROM enrollments_checked")
+INGEST_ATTENDANCE_SQL = _with_chain(6, "SELECT * FROM attendance_checked")
+INGEST_LOANS_SQL = _with_chain(1, _LOANS_CTE.replace("\nl_n AS", ", l_n AS", 1)
+                               + "\nSELECT * FROM loans_checked")
+INGEST_BUS_SCHEDULE_SQL = "WITH " + _BUS_CTE + "\nSELECT * FROM bus_checked"
+QUARANTINE_SUMMARY_SQL = _with_chain(8, """
+SELECT table_name, reject_reason, count(*) AS n_rows,
+       count(*) / max(n_total) AS share
+FROM (
+  SELECT 'users' AS table_name, reject_reason, (SELECT count(*) FROM users) AS n_total
+    FROM users_checked
+  UNION ALL SELECT 'students', reject_reason, (SELECT count(*) FROM students) FROM students_checked
+  UNION ALL SELECT 'appointments', reject_reason, (SELECT count(*) FROM appointments)
+    FROM appointments_checked
+  UNION ALL SELECT 'courses', reject_reason, (SELECT count(*) FROM courses) FROM courses_checked
+  UNION ALL SELECT 'enrollments', reject_reason, (SELECT count(*) FROM enrollments)
+    FROM enrollments_checked
+  UNION ALL SELECT 'attendance', reject_reason, (SELECT count(*) FROM attendance)
+    FROM attendance_checked
+  UNION ALL SELECT 'loans', reject_reason, (SELECT count(*) FROM loans) FROM loans_checked
+  UNION ALL SELECT source, reject_reason,
+    CASE source WHEN 'departures' THEN (SELECT count(*) FROM departures)
+                ELSE (SELECT count(*) FROM stops) END FROM bus_checked)
+WHERE reject_reason IS NOT NULL
+GROUP BY table_name, reject_reason
+""")
+INGEST_BATCH_ALL_OR_NOTHING_SQL = _with_chain(6, """
+SELECT count(*) AS batch_rows, count(reject_reason) AS rejected_rows,
+       CAST(CASE WHEN count(reject_reason) > 0 THEN 0 ELSE count(*) END AS BIGINT) AS written_rows,
+       count(reject_reason) > 0 AS failed
+FROM attendance_checked
+""")

@@ -6,10 +6,10 @@ import pytest
 
 from compare import rows, same_rows
 from conftest import duck_views
-from quadrangle.plans import (admin, attendance, audits, catalog, lending, prerequisites, reports,
-                              transit)
+from quadrangle.plans import (admin, attendance, audits, catalog, ingest, lending, prerequisites,
+                              reports, transit)
 
-MODULES = [reports, attendance, catalog, transit, lending, audits, prerequisites, admin]
+MODULES = [reports, attendance, catalog, transit, lending, audits, prerequisites, admin, ingest]
 
 CASES = sorted(
     (module.__name__.rsplit(".", 1)[1], name[: -len("_SQL")].lower())
