@@ -132,9 +132,12 @@ def watermarked_absences_stream(stream: DataFrame, out_root: str, checkpoint: st
                                 lateness_days: int = 14) -> StreamingQuery:
     """Absent marks per (course, day) with bounded lateness.
 
-    The watermark trails the latest mark date by ``lateness_days``; marks older
-    than the watermark are dropped, and a day is written once (append mode) when
-    the watermark passes its end, after which its state is released.
+    The watermark trails the latest mark date seen by ``lateness_days``. A day
+    is written (append mode) when the watermark passes its end, and its state is
+    then released. Spark drops a mark as too late when its date is older than
+    the watermark of the previous micro-batch; a mark only slightly later than
+    that still counts, in a row of its own, which ``closed_day_absences`` adds
+    to its day.
     """
     marks = (stream.filter((F.col("status") == "A") & F.col("date").isNotNull())
              .withColumn("event_time", F.col("date").cast("timestamp")))
@@ -150,5 +153,7 @@ def watermarked_absences_stream(stream: DataFrame, out_root: str, checkpoint: st
 
 
 def closed_day_absences(spark: SparkSession, out_root: str) -> DataFrame:
-    return read_table(spark, f"{out_root}/closed_days",
+    """Absences per closed (course, day), adding up rows a day received more than once."""
+    rows = read_table(spark, f"{out_root}/closed_days",
                       "course_id decimal(7,2), date date, absent bigint")
+    return rows.groupBy("course_id", "date").agg(F.sum("absent").cast("bigint").alias("absent"))
