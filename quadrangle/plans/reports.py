@@ -59,7 +59,12 @@ def _scored_people(enrollments: DataFrame, users: DataFrame) -> DataFrame:
 
 def course_leaderboard(enrollments: DataFrame, users: DataFrame,
                        course_id=HOT_COURSE) -> DataFrame:
-    """Dense rank of one course's enrollments by score, highest first, NULL scores last."""
+    """Dense rank of one course's enrollments by score, highest first, NULL scores last.
+
+    ``course_id=None`` ranks every course within itself (``course_leaderboard_all``).
+    """
+    if course_id is None:
+        return course_leaderboard_all(enrollments, users)
     rows = _scored_people(enrollments.filter(F.col("course_id") == _course(course_id)), users)
     return (dense_rank_desc(rows.select("student_id", "full_name", "score"), "score")
             .select("student_id", "full_name", "score", "rank"))
