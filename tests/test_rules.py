@@ -223,3 +223,26 @@ def test_insert_by_name_fills_declared_defaults(spark, tmp_path):
     finally:
         assert catalog.teardown_campus_database(spark, ns)
         assert not spark.catalog.databaseExists(ns)
+
+
+def test_course_mean_counts_unknown_students_but_does_not_list_them(spark):
+    enrollments = spark.createDataFrame([("s1", Decimal("1.00"), 80.0), (None, Decimal("1.00"), 40.0),
+                                         ("s1", Decimal("2.00"), None)],
+                                        "student_id string, course_id decimal(7,2), score double")
+    courses = spark.createDataFrame([(Decimal("1.00"),), (Decimal("2.00"),)],
+                                    "course_id decimal(7,2)")
+    users = spark.createDataFrame([("s1", "A", "B")], "netid string, first_name string, "
+                                                      "last_name string")
+    got = sorted((float(r.course_id), r.score, r.course_avg) for r in
+                 reports.score_vs_course_average(enrollments, courses, users).collect())
+    assert got == [(1.0, 80.0, 60.0), (2.0, None, None)]
+
+
+def test_fees_match_exact_loads_only(spark):
+    students = spark.createDataFrame([(1, "a", 12), (2, "b", 19), (3, "c", None)],
+                                     "id bigint, netid string, credit_hours int")
+    fees = spark.createDataFrame([(12, 100), (12, 90), (11, 80)], "credits int, fee int")
+    got = sorted((r.id, r.fee) for r in reports.student_fees(students, fees).collect())
+    assert got == [(1, 90), (1, 100)]
+    missing = sorted(r.id for r in reports.students_without_fee(students, fees).collect())
+    assert missing == [2, 3]
