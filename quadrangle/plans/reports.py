@@ -130,11 +130,11 @@ def faculty_in_departments(appointments: DataFrame, users: DataFrame, department
                            match_ids: bool = False) -> DataFrame:
     """Faculty appointments with names and levels, sorted by level.
 
-    By default the department filter behaves as the campus system's original
-    query does: its subquery selects the outer row's own ``department_id``, so
-    every appointment with a department is kept as soon as any department has
-    one of the names, and none otherwise. ``match_ids=True`` keeps only
-    appointments in the named departments.
+    By default the department filter is the existence test ``department_id IN
+    (SELECT department_id FROM departments WHERE name IN names)``, whose
+    ``department_id`` binds to the appointment itself: every appointment with a
+    department is kept as soon as any department has one of the names, and none
+    otherwise. ``match_ids=True`` keeps only appointments in the named departments.
     """
     rows = _faculty_people(appointments, users)
     named = _named(departments, names)
@@ -242,7 +242,8 @@ def attendance_summary(attendance: DataFrame, course_id=HOT_COURSE,
 
     ``course_id=None`` covers every course and adds ``course_id`` to the key.
     Without ``fill_missing`` a day with no P (or no A) mark has NULL counts,
-    total and percentage, as the original query gives; with it they are 0.
+    total and percentage (counts are re-aggregated per status, and a missing
+    status has no count); with it they are 0.
     """
     if course_id is None:
         return _daily_counts(attendance, ["course_id", "date"], fill_missing)

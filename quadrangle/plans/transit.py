@@ -32,8 +32,8 @@ def arrivals(departures: DataFrame, stops: DataFrame) -> DataFrame:
 def bus_timetable(departures: DataFrame, stops: DataFrame, route=None) -> DataFrame:
     """Every stop name with all its arrival times, ascending, comma-separated.
 
-    ``route=None`` pairs all routes, as the original procedure does whatever
-    route it is given; a route number keeps that route only.
+    ``route=None`` pairs all routes (the timetable of the whole network); a
+    route number keeps that route only.
     """
     if route is not None:
         departures = departures.filter(F.col("route") == F.lit(route))
