@@ -98,9 +98,9 @@ def absence_streaks(attendance: DataFrame) -> DataFrame:
     """Longest run of consecutive absent sessions per (student, course).
 
     A session is a distinct date with a counted mark; it is absent when it has
-    an A mark and no P mark. Runs are found as gaps-and-islands: within a
-    (student, course) the difference of the session number and the number among
-    sessions of the same kind is constant along a run.
+    an A mark and no P mark. Runs are numbered with one ordered window per
+    (student, course): a new run starts wherever the session kind changes, so
+    one shuffle and one sort serve both the change test and the running count.
     """
     pair = ["student_id", "course_id"]
     sessions = (counted_marks(attendance).filter(F.col("date").isNotNull())
@@ -109,13 +109,15 @@ def absence_streaks(attendance: DataFrame) -> DataFrame:
                      F.max(F.when(F.col("status") == "A", 1).otherwise(0)).alias("_a")))
     sessions = sessions.withColumn("_absent", (F.col("_a") == 1) & (F.col("_p") == 0))
     by_pair = Window.partitionBy(*pair).orderBy("date")
-    by_kind = Window.partitionBy(*pair, "_absent").orderBy("date")
-    islands = sessions.withColumn("_island", F.row_number().over(by_pair)
-                                  - F.row_number().over(by_kind))
-    runs = (islands.groupBy(*pair, "_absent", "_island")
-            .agg(F.count(F.lit(1)).alias("_len"), F.min("date").alias("_start")))
+    changed = F.coalesce(F.lag("_absent").over(by_pair) != F.col("_absent"), F.lit(True))
+    runs = (sessions.withColumn("_change", changed.cast("int"))
+            .withColumn("_run", F.sum("_change").over(
+                by_pair.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            .groupBy(*pair, "_run")
+            .agg(F.first("_absent").alias("_absent"), F.count(F.lit(1)).alias("_len"),
+                 F.min("date").alias("_start")))
     # Smallest (-length, start) is the longest run, earliest on ties; present
-    # islands contribute (0, NULL) so a pair without absences gets 0 and NULL.
+    # runs contribute (0, NULL) so a pair without absences gets 0 and NULL.
     best = F.min(F.struct(F.when(F.col("_absent"), -F.col("_len")).otherwise(0).alias("neg"),
                           F.when(F.col("_absent"), F.col("_start")).alias("start")))
     return (runs.groupBy(*pair).agg(best.alias("_best"))
