@@ -1,10 +1,11 @@
 """Consecutive id assignment without a single-partition window.
 
 A global ``row_number`` sorts every row in one task, and
-``monotonically_increasing_id`` leaves gaps. Here the rows that need ids are
-checkpointed (so recomputation cannot reshuffle them), counted per partition
-(a table with one row per partition), and numbered as partition offset plus
-position inside the partition.
+``monotonically_increasing_id`` leaves gaps. Here the input is staged once in
+the shared folder (so an expensive input plan runs once), the rows that need
+ids are checkpointed (so recomputation cannot reshuffle them), counted per
+partition (a table with one row per partition), and numbered as partition
+offset plus position inside the partition.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quadrangle.session import checkpointed
+from quadrangle.session import checkpointed, staged
 
 
 def assign_ids(df: DataFrame, id_col: str = "id", existing_ids: DataFrame | None = None) -> DataFrame:
@@ -21,6 +22,7 @@ def assign_ids(df: DataFrame, id_col: str = "id", existing_ids: DataFrame | None
     ``M`` is the largest id in ``df`` and in ``existing_ids`` (first column), or 0.
     Which NULL-id row gets which new id depends on the partitioning.
     """
+    df = staged(df, "ids-input")
     highest = df.agg(F.max(id_col).alias("m"))
     if existing_ids is not None:
         first = existing_ids.columns[0]
