@@ -142,9 +142,9 @@ def faculty_in_departments(appointments: DataFrame, users: DataFrame, department
         rows = rows.join(named.select(F.col("id").alias("_dept")),
                          rows.department_id == F.col("_dept"), "left_semi")
     else:
-        # Existence of one matching department: a one-row right side, so the
-        # semi join is a broadcast of a single row, not a pairing of tables.
-        any_named = named.select(F.lit(1).alias("_one")).limit(1)
+        # Existence of a matching department: the distinct constant has at most
+        # one row, so the semi join broadcasts a single row, not a table.
+        any_named = named.select(F.lit(1).alias("_one")).distinct()
         rows = rows.filter(F.col("department_id").isNotNull()).join(any_named, how="left_semi")
     return (rows.select(F.col("netid"), "full_name", "level_num")
             .orderBy(F.col("level_num").asc_nulls_first()))
