@@ -11,6 +11,8 @@ RUNS = sorted((m.__name__.rsplit(".", 1)[1], n) for m in READ_ONLY for n in dir(
               if n.startswith("run_") and n != "run_assign_ids")
 # The only job that runs Python inside tasks: a vectorized (Arrow) name normalizer.
 ARROW_ALLOWED = {"run_duplicate_person_candidates"}
+# Single-task windows run only over a distinct-value table whose size estimate was checked.
+SINGLE_WINDOW_ALLOWED = {"run_course_leaderboard"}
 
 
 def _plan(df) -> str:
@@ -25,6 +27,8 @@ def test_plan_shape(spark, small, module_name, run):
     assert "BatchEvalPython" not in plan
     if run not in ARROW_ALLOWED:
         assert "ArrowEvalPython" not in plan
+    if run not in SINGLE_WINDOW_ALLOWED:
+        assert not ("Window" in plan and "SinglePartition" in plan)
 
 
 def test_course_filter_reaches_the_scan(spark, small):
