@@ -15,6 +15,15 @@ from pyspark.sql import functions as F
 
 REASON = "reject_reason"
 
+# NULL keys never match, but a shuffled join would still send every NULL-key
+# row to one task. Such rows are spread over this many salt values instead.
+NULL_KEY_SALTS = 64
+
+
+def _salt(key: Column) -> Column:
+    return F.when(key.isNull(), F.floor(F.rand() * NULL_KEY_SALTS).cast("int")).otherwise(
+        F.lit(0))
+
 
 def first_reason(rules: Sequence[tuple[str, Column]]) -> Column:
     """The reason of the first rule that holds; a NULL condition does not hold."""
@@ -49,27 +58,35 @@ def flag_repeated_keys(df: DataFrame, key: str | Column, flag: str) -> DataFrame
     """Add ``flag``: true when the non-null key is on more than one row of ``df``.
 
     Counts are a partial aggregation; only keys seen twice or more travel back
-    in the join, and NULL keys never match.
+    in the join, and NULL keys never match (they are salted across tasks).
     """
     key_col = F.col(key) if isinstance(key, str) else key
-    keyed = df.withColumn("_key", key_col)
+    keyed = df.withColumn("_key", key_col).withColumn("_salt", _salt(F.col("_key")))
     repeated = (keyed.filter(F.col("_key").isNotNull()).groupBy("_key")
                 .agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
-                .select(F.col("_key").alias("_rkey"), F.lit(True).alias(flag)))
-    return (keyed.join(repeated, F.col("_key") == F.col("_rkey"), "left")
-            .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))).drop("_key", "_rkey"))
+                .select(F.col("_key").alias("_rkey"), F.lit(0).alias("_rsalt"),
+                        F.lit(True).alias(flag)))
+    matched = (F.col("_key") == F.col("_rkey")) & (F.col("_salt") == F.col("_rsalt"))
+    return (keyed.join(repeated, matched, "left")
+            .withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+            .drop("_key", "_rkey", "_salt", "_rsalt"))
 
 
 def flag_known(df: DataFrame, col: str | Column, parent_keys: DataFrame, flag: str) -> DataFrame:
     """Add ``flag``: true when the value is among ``parent_keys`` (one column).
 
-    Parent keys are made distinct first, so repeated parents never multiply rows.
+    Parent keys are made distinct first, so repeated parents never multiply rows;
+    NULL values never match and are salted across tasks.
     """
     value = F.col(col) if isinstance(col, str) else col
     keys = parent_keys.select(parent_keys.columns[0]).distinct()
-    keys = keys.select(F.col(keys.columns[0]).alias("_pkey"), F.lit(True).alias(flag))
-    return (df.withColumn("_value", value).join(keys, F.col("_value") == F.col("_pkey"), "left")
-            .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))).drop("_value", "_pkey"))
+    keys = keys.select(F.col(keys.columns[0]).alias("_pkey"), F.lit(0).alias("_psalt"),
+                       F.lit(True).alias(flag))
+    valued = df.withColumn("_value", value).withColumn("_salt", _salt(F.col("_value")))
+    matched = (F.col("_value") == F.col("_pkey")) & (F.col("_salt") == F.col("_psalt"))
+    return (valued.join(keys, matched, "left")
+            .withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+            .drop("_value", "_pkey", "_salt", "_psalt"))
 
 
 def orphan(col: str, known_flag: str) -> Column:
