@@ -297,9 +297,14 @@ def rejected_path(table_root: str) -> str:
     return f"{table_root}/outcome=rejected"
 
 
-def load(checked: DataFrame, table: str, table_root: str, on_error: str = "quarantine") -> dict:
+def load(checked: DataFrame, table: str, table_root: str, on_error: str = "quarantine",
+         batch_id: str | None = None) -> dict:
     """Write a checked batch under ``table_root``: accepted rows and quarantined rejects.
 
+    With a ``batch_id`` the rows go to a ``batch=<id>`` partition that is
+    overwritten, not appended to, so re-running a batch after a failure replaces
+    its own output instead of duplicating it.
+
     Accepted rows land in ``outcome=accepted`` (the loaded table, stored columns)
     and rejects with their reason in ``outcome=rejected``. In quarantine mode one
     partitioned write does both, so validation runs once; counts are observed
@@ -313,7 +318,13 @@ def load(checked: DataFrame, table: str, table_root: str, on_error: str = "quara
                              F.count(F.col(REASON)).alias("bad")).first()
         if counts["bad"]:
             raise IngestError(table, counts["bad"], counts["n"])
-        _stored(checked, table).write.mode("append").parquet(accepted_path(table_root))
+        accepted = _stored(checked, table)
+        if batch_id is None:
+            accepted.write.mode("append").parquet(accepted_path(table_root))
+        else:
+            (accepted.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("batch")
+             .parquet(accepted_path(table_root)))
         return {"table": table, "n_read": counts["n"], "n_rejected": 0}
     status = F.when(F.col(REASON).isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
     typed = dict(f.strip().split(" ", 1) for f in STORED[table].split(", "))
@@ -322,7 +333,12 @@ def load(checked: DataFrame, table: str, table_root: str, on_error: str = "quara
     tally = Observation(f"load-{table}")
     observed = checked.select(*cols).observe(
         tally, F.count(F.lit(1)).alias("n"), F.count(F.col(REASON)).alias("bad"))
-    observed.write.mode("append").partitionBy("outcome").parquet(table_root)
+    if batch_id is None:
+        observed.write.mode("append").partitionBy("outcome").parquet(table_root)
+    else:
+        (observed.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("outcome", "batch")
+         .parquet(table_root))
     counts = tally.get
     return {"table": table, "n_read": counts["n"], "n_rejected": counts["bad"]}
 
@@ -334,6 +350,7 @@ class CampusLoad:
     root: str
     as_of: dt.date = field(default_factory=dt.date.today)
     on_error: str = "quarantine"
+    batch_id: str | None = None
     stats: dict = field(default_factory=dict)
 
     def table_root(self, table: str) -> str:
@@ -352,9 +369,15 @@ class CampusLoad:
         return read_table(spark, self.quarantine(table), ddl)
 
 
-def new_load(spark: SparkSession, as_of: dt.date | None = None,
-             on_error: str = "quarantine") -> CampusLoad:
-    return CampusLoad(work_dir(spark, "campus-load"), as_of or dt.date.today(), on_error)
+def new_load(spark: SparkSession, as_of: dt.date | None = None, on_error: str = "quarantine",
+             root: str | None = None, batch_id: str | None = None) -> CampusLoad:
+    """A load run writing under ``root`` (a fresh shared folder when not given).
+
+    Give a ``batch_id`` when loading into a long-lived root, so a re-run of the
+    same batch replaces its output rather than appending it twice.
+    """
+    return CampusLoad(root or work_dir(spark, "campus-load"), as_of or dt.date.today(),
+                      on_error, batch_id)
 
 
 # Order of a full load: every parent table before its children.
@@ -392,12 +415,13 @@ def load_step(spark: SparkSession, raw_root: str, run: CampusLoad, table: str) -
         stats = {}
         for source in ("departures", "stops"):
             part = checked.filter(F.col("source") == source)
-            stats[source] = load(part, source, run.table_root(source), run.on_error)
+            stats[source] = load(part, source, run.table_root(source), run.on_error,
+                                 run.batch_id)
         run.stats.update(stats)
         return stats
     else:
         raise ValueError(f"unknown table {table}")
-    stats = load(checked, table, run.table_root(table), run.on_error)
+    stats = load(checked, table, run.table_root(table), run.on_error, run.batch_id)
     run.stats[table] = stats
     return stats
 

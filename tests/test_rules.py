@@ -246,3 +246,19 @@ def test_fees_match_exact_loads_only(spark):
     assert got == [(1, 90), (1, 100)]
     missing = sorted(r.id for r in reports.students_without_fee(students, fees).collect())
     assert missing == [2, 3]
+
+
+def test_rerunning_a_load_batch_replaces_its_output(spark, tmp_path):
+    batch = spark.createDataFrame([("a", 1, 0, None), ("b", 2, 60, "too_long"),
+                                   ("c", 3, 120, None)],
+                                  "stop_name string, route bigint, offset_secs int, "
+                                  "reject_reason string")
+    root = str(tmp_path / "stops")
+    for _ in range(2):
+        stats = ingest.load(batch, "stops", root, batch_id="2024-02-25")
+    ingest.load(batch.filter("stop_name = 'c'"), "stops", root, batch_id="2024-02-26")
+    accepted = spark.read.parquet(ingest.accepted_path(root))
+    rejected = spark.read.parquet(ingest.rejected_path(root))
+    assert stats == {"table": "stops", "n_read": 3, "n_rejected": 1}
+    assert sorted(r.stop_name for r in accepted.collect()) == ["a", "c", "c"]
+    assert [r.stop_name for r in rejected.collect()] == ["b"]
