@@ -363,8 +363,20 @@ class CampusLoad:
         return rejected_path(self.table_root(table))
 
     def table(self, spark: SparkSession, table: str) -> DataFrame:
+        """Every accepted row of ``table`` so far, this batch included (parent keys)."""
         return read_table(spark, self.target(table), STORED[table])
 
+    def existing(self, spark: SparkSession, table: str) -> DataFrame:
+        """Accepted rows of earlier batches only, for the existing-key rules.
+
+        A re-run batch must not find its own earlier output as existing keys.
+        """
+        if self.batch_id is None:
+            return self.table(spark, table)
+        rows = read_table(spark, self.target(table), f"{STORED[table]}, batch string")
+        return rows.filter(F.col("batch").isNull() | (F.col("batch") != self.batch_id)).drop(
+            "batch")
+
     def rejected(self, spark: SparkSession, table: str, ddl: str) -> DataFrame:
         return read_table(spark, self.quarantine(table), ddl)
 
@@ -391,17 +403,17 @@ def load_step(spark: SparkSession, raw_root: str, run: CampusLoad, table: str) -
         return read_raw(spark, raw_root, name)
 
     if table == "users":
-        checked = check_users(raw("users"), run.table(spark, "users"))
+        checked = check_users(raw("users"), run.existing(spark, "users"))
     elif table == "students":
         checked = check_students(raw("students"), run.table(spark, "users"),
-                                 run.table(spark, "students"))
+                                 run.existing(spark, "students"))
     elif table == "appointments":
         checked = check_appointments(raw("appointments"), run.table(spark, "users"),
                                      raw("departments"), raw("levels"),
-                                     run.table(spark, "appointments"))
+                                     run.existing(spark, "appointments"))
     elif table == "courses":
         faculty = run.table(spark, "appointments").filter(F.col("role") == "FACULTY")
-        checked = check_courses(raw("courses"), faculty, run.table(spark, "courses"))
+        checked = check_courses(raw("courses"), faculty, run.existing(spark, "courses"))
     elif table == "enrollments":
         checked = check_enrollments(raw("enrollments"), run.table(spark, "students"),
                                     run.table(spark, "courses"))

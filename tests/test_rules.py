@@ -262,3 +262,11 @@ def test_rerunning_a_load_batch_replaces_its_output(spark, tmp_path):
     assert stats == {"table": "stops", "n_read": 3, "n_rejected": 1}
     assert sorted(r.stop_name for r in accepted.collect()) == ["a", "c", "c"]
     assert [r.stop_name for r in rejected.collect()] == ["b"]
+
+
+def test_rerun_batch_does_not_see_its_own_keys(spark, tmp_path, small):
+    run = ingest.new_load(spark, root=str(tmp_path / "load"), batch_id="b1")
+    first = ingest.load_step(spark, small, run, "users")
+    again = ingest.load_step(spark, small, run, "users")
+    assert first == again
+    assert run.table(spark, "users").count() == first["n_read"] - first["n_rejected"]
