@@ -172,6 +172,20 @@ def duplicate_person_candidates(users: DataFrame) -> DataFrame:
         F.col("a.dob").alias("dob"))
 
 
+DUPLICATE_PERSON_CANDIDATES_SQL = """
+WITH p AS (
+  SELECT DISTINCT netid,
+    lower(trim(regexp_replace(nfc_normalize(first_name), '\\s+', ' ', 'g'))) AS first_name,
+    lower(trim(regexp_replace(nfc_normalize(last_name), '\\s+', ' ', 'g'))) AS last_name, dob
+  FROM users
+  WHERE netid IS NOT NULL AND first_name IS NOT NULL AND last_name IS NOT NULL
+    AND dob IS NOT NULL)
+SELECT a.netid AS netid_a, b.netid AS netid_b, a.first_name, a.last_name, a.dob
+FROM p a JOIN p b ON a.first_name = b.first_name AND a.last_name = b.last_name
+  AND a.dob = b.dob AND a.netid < b.netid
+"""
+
+
 def run_duplicate_person_candidates(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_person_candidates(read_raw(spark, root, "users"))
 
