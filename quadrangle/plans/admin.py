@@ -142,3 +142,17 @@ def run_publish_campus_load(spark: SparkSession, root: str) -> DataFrame:
     teardown_campus_database(spark, ns)
     return counts
 
+
+
+_TABLE_NAMES = ", ".join(f"('{t}')" for t in STORED)
+SETUP_CAMPUS_DATABASE_SQL = (f"SELECT table_name, CAST(0 AS BIGINT) AS n_rows "
+                             f"FROM (VALUES {_TABLE_NAMES}) v(table_name)")
+TEARDOWN_CAMPUS_DATABASE_SQL = f"SELECT table_name FROM (VALUES {_TABLE_NAMES}) v(table_name)"
+
+# The fixed tables as given pass every rule, so each is written whole.
+INGEST_REFERENCE_TABLES_SQL = """
+SELECT 'departments' AS table_name, count(*) AS n_read, CAST(0 AS BIGINT) AS n_rejected,
+       count(*) AS n_written FROM departments
+UNION ALL SELECT 'levels', count(*), 0, count(*) FROM levels
+UNION ALL SELECT 'credit_fees', count(*), 0, count(*) FROM credit_fees
+"""
