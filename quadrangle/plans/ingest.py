@@ -602,7 +602,7 @@ _STUDENTS_CTE = """
 s_n AS (SELECT id, lower(netid) AS netid, gpa, degree, major_id, minor_id, current_year,
                completion_year, credit_hours,
                CASE WHEN abs(gpa) < 9.995 THEN
-                 CAST(round(CAST(CAST(gpa AS VARCHAR) AS DECIMAL(18,10)), 2) AS DECIMAL(3,2))
+                 CAST(round(CAST(CAST(gpa AS VARCHAR) AS DECIMAL(38,30)), 2) AS DECIMAL(3,2))
                END AS gpa_dec FROM students),
 s_d AS (SELECT id, count(*) AS c FROM s_n WHERE id IS NOT NULL GROUP BY id),
 students_checked AS (
@@ -654,7 +654,7 @@ courses_ok AS (SELECT * FROM courses_checked WHERE reject_reason IS NULL)"""
 _ENROLLMENTS_CTE = """
 e_n AS (SELECT lower(student_id) AS student_id, course_id, score,
                CASE WHEN abs(score) < 999.995 THEN
-                 CAST(round(CAST(CAST(score AS VARCHAR) AS DECIMAL(22,10)), 2) AS DECIMAL(5,2))
+                 CAST(round(CAST(CAST(score AS VARCHAR) AS DECIMAL(38,30)), 2) AS DECIMAL(5,2))
                END AS score_dec FROM enrollments),
 enrollments_checked AS (
   SELECT student_id, course_id, score_dec AS score,
