@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from quadrangle.functions import sql_functions
 from quadrangle.operators.rules import (REASON, any_null, apply_defaults, first_reason,
                                         flag_repeated_keys, too_long)
-from quadrangle.plans.ingest import IngestError, accepted_path, load, read_table
+from quadrangle.plans.ingest import (IngestError, accepted_path, load, read_table,
+                                     with_load_rules)
 from quadrangle.plans.jobs import write_snapshot
 from quadrangle.session import work_dir
 from quadrangle.sources.catalog import (insert_rows, setup_campus_database, table_counts,
@@ -156,3 +157,24 @@ SELECT 'departments' AS table_name, count(*) AS n_read, CAST(0 AS BIGINT) AS n_r
 UNION ALL SELECT 'levels', count(*), 0, count(*) FROM levels
 UNION ALL SELECT 'credit_fees', count(*), 0, count(*) FROM credit_fees
 """
+
+PUBLISH_CAMPUS_LOAD_SQL = with_load_rules(8, """
+SELECT table_name, CAST(n AS BIGINT) AS n_rows FROM (
+  SELECT 'users' AS table_name, count(*) AS n FROM users_checked WHERE reject_reason IS NULL
+  UNION ALL SELECT 'students', count(*) FROM students_ok
+  UNION ALL SELECT 'appointments', count(*) FROM appointments_ok
+  UNION ALL SELECT 'courses', count(*) FROM courses_ok
+  UNION ALL SELECT 'enrollments', count(*) FROM enrollments_ok
+  UNION ALL SELECT 'attendance', count(*) FROM attendance_checked WHERE reject_reason IS NULL
+  UNION ALL SELECT 'loans', count(*) FROM loans_checked WHERE reject_reason IS NULL
+  UNION ALL SELECT 'departures', count(*) FROM bus_checked
+    WHERE source = 'departures' AND reject_reason IS NULL
+  UNION ALL SELECT 'stops', count(*) FROM bus_checked
+    WHERE source = 'stops' AND reject_reason IS NULL
+  UNION ALL SELECT 'departments', count(*) FROM departments
+  UNION ALL SELECT 'levels', count(*) FROM levels
+  UNION ALL SELECT 'credit_fees', count(*) FROM credit_fees
+  UNION ALL SELECT name, 0 FROM (VALUES ('addresses'), ('rooms'), ('books'), ('concentrations'),
+                                        ('advisors'), ('parking'), ('publications'), ('assets'),
+                                        ('asset_uses')) v(name))
+""")

@@ -711,19 +711,21 @@ _CHAIN = [_USERS_CTE, _STUDENTS_CTE, _APPOINTMENTS_CTE, _COURSES_CTE, _ENROLLMEN
           _ATTENDANCE_CTE, _LOANS_CTE, _BUS_CTE]
 
 
-def _with_chain(upto: int, select: str) -> str:
+def with_load_rules(upto: int, select: str) -> str:
+    """A statement over the first ``upto`` checked relations of the load rules."""
     return "WITH " + ",".join(_CHAIN[:upto]) + "\n" + select
 
 
-INGEST_USERS_SQL = _with_chain(1, "SELECT * FROM users_checked")
-INGEST_COURSES_SQL = _with_chain(4, "SELECT course_id, name, faculty_id, term, modality, credits, "
-                                    "room_id, prerequisite_id, reject_reason FROM courses_checked")
-INGEST_ENROLLMENTS_SQL = _with_chain(5, "SELECT * FROM enrollments_checked")
-INGEST_ATTENDANCE_SQL = _with_chain(6, "SELECT * FROM attendance_checked")
-INGEST_LOANS_SQL = _with_chain(1, _LOANS_CTE.replace("\nl_n AS", ", l_n AS", 1)
+INGEST_USERS_SQL = with_load_rules(1, "SELECT * FROM users_checked")
+INGEST_COURSES_SQL = with_load_rules(
+    4, "SELECT course_id, name, faculty_id, term, modality, credits, room_id, prerequisite_id, "
+       "reject_reason FROM courses_checked")
+INGEST_ENROLLMENTS_SQL = with_load_rules(5, "SELECT * FROM enrollments_checked")
+INGEST_ATTENDANCE_SQL = with_load_rules(6, "SELECT * FROM attendance_checked")
+INGEST_LOANS_SQL = with_load_rules(1, _LOANS_CTE.replace("\nl_n AS", ", l_n AS", 1)
                                + "\nSELECT * FROM loans_checked")
 INGEST_BUS_SCHEDULE_SQL = "WITH " + _BUS_CTE + "\nSELECT * FROM bus_checked"
-QUARANTINE_SUMMARY_SQL = _with_chain(8, """
+QUARANTINE_SUMMARY_SQL = with_load_rules(8, """
 SELECT table_name, reject_reason, count(*) AS n_rows,
        count(*) / max(n_total) AS share
 FROM (
@@ -744,30 +746,9 @@ FROM (
 WHERE reject_reason IS NOT NULL
 GROUP BY table_name, reject_reason
 """)
-INGEST_BATCH_ALL_OR_NOTHING_SQL = _with_chain(6, """
+INGEST_BATCH_ALL_OR_NOTHING_SQL = with_load_rules(6, """
 SELECT count(*) AS batch_rows, count(reject_reason) AS rejected_rows,
        CAST(CASE WHEN count(reject_reason) > 0 THEN 0 ELSE count(*) END AS BIGINT) AS written_rows,
        count(reject_reason) > 0 AS failed
 FROM attendance_checked
 """)
-
-PUBLISH_CAMPUS_LOAD_SQL = _with_chain(8, """
-SELECT table_name, CAST(n AS BIGINT) AS n_rows FROM (
-  SELECT 'users' AS table_name, count(*) AS n FROM users_checked WHERE reject_reason IS NULL
-  UNION ALL SELECT 'students', count(*) FROM students_ok
-  UNION ALL SELECT 'appointments', count(*) FROM appointments_ok
-  UNION ALL SELECT 'courses', count(*) FROM courses_ok
-  UNION ALL SELECT 'enrollments', count(*) FROM enrollments_ok
-  UNION ALL SELECT 'attendance', count(*) FROM attendance_checked WHERE reject_reason IS NULL
-  UNION ALL SELECT 'loans', count(*) FROM loans_checked WHERE reject_reason IS NULL
-  UNION ALL SELECT 'departures', count(*) FROM bus_checked
-    WHERE source = 'departures' AND reject_reason IS NULL
-  UNION ALL SELECT 'stops', count(*) FROM bus_checked
-    WHERE source = 'stops' AND reject_reason IS NULL
-  UNION ALL SELECT 'departments', count(*) FROM departments
-  UNION ALL SELECT 'levels', count(*) FROM levels
-  UNION ALL SELECT 'credit_fees', count(*) FROM credit_fees
-  UNION ALL SELECT name, 0 FROM (VALUES ('addresses'), ('rooms'), ('books'), ('concentrations'),
-                                        ('advisors'), ('parking'), ('publications'), ('assets'),
-                                        ('asset_uses')) v(name))
-""")
