@@ -64,13 +64,28 @@ def shared_folder(spark: SparkSession) -> str:
     return base
 
 
+# Folders that work_dir has named in this process: the only ones that discard removes.
+_named: set[str] = set()
+
+
 def work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder path, unique to this call, under the shared checkpoint folder.
 
     Jobs that write tables, quarantines, stream checkpoints or lineage cuts put
     them here, so every executor sees the same files.
     """
-    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+    _named.add(path)
+    return path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a folder of ``work_dir`` that nothing reads any more, on whatever store it is."""
+    if path not in _named:
+        raise ValueError(f"{path} is not a working folder of this run")
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+    _named.remove(path)
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
