@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 UNKNOWN = "und"
 # Bounds of the training sample: documents per language, characters of each, and symbols
@@ -143,14 +144,15 @@ def count_phrases(model: LanguageModel, texts: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` of every row of ``docs``, from its whole ``text`` alone.
+def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``docs`` with ``lang_pred`` and ``score``, from each row's whole ``text`` alone.
 
     ``score`` is 0 when the best two languages need equally many phrases, and nears 1 the fewer
     the best one needs. A text that is NULL or has no letter is ``und`` with score 0, and so is
-    everything if the model has no language. Other columns are ignored.
+    everything if the model has no language. Columns of these two names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    docs = docs.drop("lang_pred", "score")
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
@@ -159,7 +161,7 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, 1024):
                 part = batch.slice(start, 1024)
-                texts = [_symbols(t.as_py() or "", own.symbol_of) for t in part.column(1)]
+                texts = [_symbols(t.as_py() or "", own.symbol_of) for t in part.column("text")]
                 known = np.array([bool(t.any()) for t in texts]) & bool(own.languages)
                 best, score = np.full(len(texts), len(own.languages)), np.zeros(len(texts))
                 if known.any():
@@ -168,15 +170,23 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     ranked = np.sort(cost, 1)
                     score[known] = 1 - ranked[:, 0] / ranked[:, 1] if cost.shape[1] > 1 else 1.0
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(names[best].tolist(), pa.string()), pa.array(score)],
-                    names=["doc_id", "lang_pred", "score"])
+                    [*part.columns, pa.array(names[best].tolist(), pa.string()), pa.array(score)],
+                    names=[*part.schema.names, "lang_pred", "score"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        predicted, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double")
+    fields = [StructField(f.name, f.dataType) for f in docs.schema]
+    return docs.mapInArrow(predicted, StructType(
+        [*fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())]))
+
+
+def keep_identified(docs: DataFrame, language: str = "lang") -> DataFrame:
+    """``docs`` without the rows whose text is in no language that ``docs`` itself has labels for."""
+    model = train(docs.where(~held_out("doc_id")), language=language)
+    return with_language(docs, model).where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
 
 
 def run_language_id(spark: SparkSession, folder: str) -> DataFrame:
     """Learn languages from four fifths of ``documents`` and predict them for the whole table."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     model = train(docs.where(~held_out("doc_id")))
-    return predict(docs, model).select("doc_id", held_out("doc_id").alias("held_out"), "lang_pred", "score")
+    return with_language(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out("doc_id").alias("held_out"), "lang_pred", "score")

@@ -206,7 +206,8 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None,
     columns are ignored. ``tokenizer`` defaults to ``byte_bpe_50k.json`` in TOKENIZER_DIR.
     """
     tokenizer = tokenizer or tokenizer_file("byte_bpe_50k.json")
-    return pack_pieces(cut_pieces(docs, tokenizer, capacity), capacity)
+    return pack_pieces(cut_pieces(docs, tokenizer, capacity), capacity).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def run_pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
