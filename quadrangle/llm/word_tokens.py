@@ -25,15 +25,19 @@ LONGEST_WORD = 64
 HELD_WORDS = 300_000
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """How often each blank-separated word of at most ``LONGEST_WORD`` characters occurs in ``text``."""
+def count_words(docs: DataFrame, size: int = TABLE_WORDS) -> DataFrame:
+    """How often the most frequent blank-separated words occur in ``text``: ``word`` and ``n``.
+
+    Every task counts all words of its texts, of at most ``LONGEST_WORD`` characters, and reports
+    the ``size`` most frequent ones of each run, so that what is shuffled doesn't grow with rare words.
+    """
     schema = pa.schema([("word", pa.string()), ("n", pa.int64())])
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: Counter[str] = Counter()
 
         def rows():
-            own = [w for w in held if 0 < len(w) <= LONGEST_WORD]
+            own = [w for w, _ in held.most_common(size) if 0 < len(w) <= LONGEST_WORD]
             return pa.RecordBatch.from_arrays([pa.array(own, pa.string()),
                                                pa.array([held[w] for w in own], pa.int64())], schema=schema)
         for batch in batches:
@@ -62,7 +66,7 @@ def word_table(docs: DataFrame, tokenizer: str, size: int = TABLE_WORDS) -> dict
                 [batch.column(0), pa.array(encode_words(tokenizer, batch.column(0).to_pylist()), pa.binary())],
                 names=["word", "ids"])
 
-    top = count_words(docs).orderBy(F.desc("n"), "word").limit(size).select("word")
+    top = count_words(docs, size).orderBy(F.desc("n"), "word").limit(size).select("word")
     return dict(zip(*(c.to_pylist() for c in top.mapInArrow(encoded, "word string, ids binary")
                       .toArrow().columns)))
 
