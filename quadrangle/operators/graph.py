@@ -13,13 +13,13 @@ write decide whether another round is needed.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quadrangle.session import work_dir
 
-MAX_ROUNDS = 64
-
 
 def prerequisite_edges(courses: DataFrame) -> DataFrame:
     return (courses.filter(F.col("course_id").isNotNull() & F.col("prerequisite_id").isNotNull())
@@ -40,7 +40,7 @@ def _doubling(edges: DataFrame, combine, label: str) -> DataFrame:
     folder = work_dir(spark, label)
     path = f"{folder}/round=0"
     seen = _write_round(edges.select("src", "dst", F.lit(1).alias("steps")), path)
-    for rnd in range(1, MAX_ROUNDS):
+    for rnd in itertools.count(1):
         known = spark.read.parquet(path)
         a, b = known.alias("a"), known.alias("b")
         longer = (a.join(b, F.col("a.dst") == F.col("b.src"))

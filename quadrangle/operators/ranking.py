@@ -6,13 +6,9 @@ ranks here depend only on the *distinct* values of a group and how often each
 occurs, so they are computed over that much smaller table and joined back on
 (group, value). The join key includes the value, which spreads a hot group.
 
-With no grouping the distinct-value table itself can grow with the data. When
-the optimizer's size estimate of that table (an upper bound derived from the
-scanned files, as for broadcast decisions) is at most ``SINGLE_TASK_BYTES`` it
-is ranked by one ordered window; beyond that the rank is a distributed prefix
-sum: the table is
-range-partitioned by value, each partition is summed, and the (one row per
-partition) table of partition sums gives every partition its offset.
+The distinct values are ranked by a distributed prefix sum: the table is range-partitioned
+by group and value, each partition is summed, and the small table of partition sums gives
+every partition its offset. No group's values need to fit in one task.
 """
 
 from __future__ import annotations
@@ -24,44 +20,26 @@ from pyspark.sql import functions as F
 
 from quadrangle.session import checkpointed
 
-# Largest estimated distinct-value table ranked by a single ordered window (one task).
-SINGLE_TASK_BYTES = 128 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df``; no job runs."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def _join_back(df: DataFrame, ranked: DataFrame, keys: Sequence[str], out: str) -> DataFrame:
     left, right = df.alias("_l"), ranked.alias("_r")
     cond = [F.col(f"_l.{k}").eqNullSafe(F.col(f"_r.{k}")) for k in keys]
     return left.join(right, cond, "inner").select("_l.*", F.col(f"_r.{out}"))
 
 
-def _global_prefix(values: DataFrame, value: str, weight: str, out: str,
-                   partitions: int | None = None) -> DataFrame:
-    """Add ``out``: the sum of ``weight`` over rows with a larger value (NULL smallest).
+def _prefix(values: DataFrame, by: Sequence[str], value: str, weight: str, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``weight`` over rows of the group with a larger value (NULL smallest).
 
-    ``values`` holds one row per distinct value.
+    ``values`` holds one row per group and distinct value.
     """
-    spark = values.sparkSession
     order = F.col(value).desc_nulls_last()
-    if estimated_bytes(values) <= SINGLE_TASK_BYTES:
-        larger = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return values.withColumn(out, F.coalesce(F.sum(weight).over(larger), F.lit(0)))
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = checkpointed(values.repartitionByRange(n, order)
-                          .withColumn("_part", F.spark_partition_id()))
-    sums = ranged.groupBy("_part").agg(F.sum(weight).alias("_sum"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    # one row per partition: a bounded table, safe to broadcast
-    offsets = sums.select("_part", F.coalesce(F.sum("_sum").over(before), F.lit(0))
-                          .alias("_offset"))
-    inside = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    return (ranged.join(F.broadcast(offsets), "_part")
-            .withColumn(out, F.col("_offset") + F.coalesce(F.sum(weight).over(inside), F.lit(0)))
-            .drop("_part", "_offset"))
+    ranged = checkpointed(values.repartitionByRange(*by, order).withColumn("_part", F.spark_partition_id()))
+    before = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy("_part", *by).agg(F.sum(weight).alias("_sum"))
+               .withColumn("_offset", F.coalesce(F.sum("_sum").over(before), F.lit(0))))
+    inside = (Window.partitionBy("_part", *by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+    summed = ranged.withColumn("_inside", F.coalesce(F.sum(weight).over(inside), F.lit(0)))
+    return (_join_back(summed, offsets, ["_part", *by], "_offset")
+            .withColumn(out, F.col("_offset") + F.col("_inside")).drop("_part", "_offset", "_inside"))
 
 
 def dense_rank_desc(df: DataFrame, value: str, by: Sequence[str] = (), out: str = "rank") -> DataFrame:
@@ -70,14 +48,8 @@ def dense_rank_desc(df: DataFrame, value: str, by: Sequence[str] = (), out: str
     NULL group keys form one group; NULL values share the last rank.
     """
     keys = [*by, value]
-    distinct_values = df.select(*keys).distinct()
-    if by:
-        order = Window.partitionBy(*by).orderBy(F.col(value).desc_nulls_last())
-        ranked = distinct_values.withColumn(out, F.dense_rank().over(order))
-    else:
-        ones = distinct_values.withColumn("_one", F.lit(1))
-        ranked = (_global_prefix(ones, value, "_one", "_larger")
-                  .select(value, (F.col("_larger") + 1).cast("int").alias(out)))
+    ones = df.select(*keys).distinct().withColumn("_n", F.lit(1))
+    ranked = _prefix(ones, by, value, "_n", "_larger").withColumn(out, (F.col("_larger") + 1).cast("int"))
     return _join_back(df, ranked, keys, out)
 
 
@@ -88,12 +60,5 @@ def rank_desc(df: DataFrame, value: str, by: Sequence[str] = (), out: str = "ran
     """
     keys = [*by, value]
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    if by:
-        larger = (Window.partitionBy(*by).orderBy(F.col(value).desc_nulls_last())
-                  .rowsBetween(Window.unboundedPreceding, -1))
-        ranked = counts.withColumn(
-            out, (F.coalesce(F.sum("_n").over(larger), F.lit(0)) + 1).cast("int")).drop("_n")
-    else:
-        ranked = (_global_prefix(counts, value, "_n", "_larger")
-                  .select(value, (F.col("_larger") + 1).cast("int").alias(out)))
+    ranked = _prefix(counts, by, value, "_n", "_larger").withColumn(out, (F.col("_larger") + 1).cast("int"))
     return _join_back(df, ranked, keys, out)

@@ -20,9 +20,10 @@ REASON = "reject_reason"
 NULL_KEY_SALTS = 64
 
 
-def _salt(key: Column) -> Column:
-    return F.when(key.isNull(), F.floor(F.rand() * NULL_KEY_SALTS).cast("int")).otherwise(
-        F.lit(0))
+def _salt(df: DataFrame, key: str) -> Column:
+    """A salt for NULL keys from the row's own values, so that a retried task gives the same one."""
+    spread = F.pmod(F.xxhash64(*df.columns), F.lit(NULL_KEY_SALTS)).cast("int")
+    return F.when(F.col(key).isNull(), spread).otherwise(F.lit(0))
 
 
 def first_reason(rules: Sequence[tuple[str, Column]]) -> Column:
@@ -61,7 +62,7 @@ def flag_repeated_keys(df: DataFrame, key: str | Column, flag: str) -> DataFrame
     in the join, and NULL keys never match (they are salted across tasks).
     """
     key_col = F.col(key) if isinstance(key, str) else key
-    keyed = df.withColumn("_key", key_col).withColumn("_salt", _salt(F.col("_key")))
+    keyed = df.withColumn("_key", key_col).withColumn("_salt", _salt(df, "_key"))
     repeated = (keyed.filter(F.col("_key").isNotNull()).groupBy("_key")
                 .agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
                 .select(F.col("_key").alias("_rkey"), F.lit(0).alias("_rsalt"),
@@ -82,7 +83,7 @@ def flag_known(df: DataFrame, col: str | Column, parent_keys: DataFrame, flag: s
     keys = parent_keys.select(parent_keys.columns[0]).distinct()
     keys = keys.select(F.col(keys.columns[0]).alias("_pkey"), F.lit(0).alias("_psalt"),
                        F.lit(True).alias(flag))
-    valued = df.withColumn("_value", value).withColumn("_salt", _salt(F.col("_value")))
+    valued = df.withColumn("_value", value).withColumn("_salt", _salt(df, "_value"))
     matched = (F.col("_value") == F.col("_pkey")) & (F.col("_salt") == F.col("_psalt"))
     return (valued.join(keys, matched, "left")
             .withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))

@@ -179,12 +179,13 @@ def run_weekly_attendance_trend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def attendance_sample(attendance: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
-    """A reproducible Bernoulli sample: each mark kept independently with probability ``fraction``.
+    """A reproducible sample of about ``fraction`` of the marks, the same share of every course.
 
-    Sampling is per row inside each task, so every course gets the same
-    expected fraction and nothing is shuffled.
+    ``attendance`` is a table read from Parquet files. Whether a mark is drawn depends only on
+    its place in them and on ``seed``, not on how the files are split into tasks.
     """
-    return attendance.sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64("_metadata.file_name", "_metadata.row_index", F.lit(seed))
+    return attendance.filter(F.pmod(place, F.lit(1_000_000_007)) < int(fraction * 1_000_000_007))
 
 
 def run_attendance_sample(spark: SparkSession, root: str) -> DataFrame:

@@ -34,7 +34,7 @@ def key_profile(df: DataFrame, key: str, table: str) -> DataFrame:
     per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     repeated = F.col(key).isNotNull() & (F.col("_n") > 1)
     return per_key.agg(
-        F.sum("_n").cast("bigint").alias("n_rows"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_rows"),
         F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), F.lit(0)).cast("bigint")
         .alias("null_keys"),
         F.coalesce(F.sum(F.when(repeated, F.col("_n"))), F.lit(0)).cast("bigint")
@@ -196,8 +196,8 @@ def run_assign_ids(spark: SparkSession, root: str) -> DataFrame:
     return assign_ids(students, "id", existing)
 
 
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIME_PATTERN = r"^([0-9]{1,3}):([0-5][0-9]):([0-5][0-9])$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIME_PATTERN = r"^([0-9]{1,3}):([0-5][0-9]):([0-5][0-9])\z"
 MAX_CLOCK_SECS = 838 * 3600 + 59 * 60 + 59
 
 

@@ -225,19 +225,19 @@ def flag_enrolled(marks: DataFrame, enrollments: DataFrame, flag: str = "_enroll
             .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))).drop("_es", "_ec"))
 
 
-def check_attendance(batch: DataFrame, enrollments: DataFrame, student_netids: DataFrame,
-                     course_ids: DataFrame) -> DataFrame:
-    """Attendance rules: id length, status code, enrollment check, student and course links."""
+def check_attendance(batch: DataFrame, enrollments: DataFrame) -> DataFrame:
+    """Attendance rules: id length, status code, enrollment check.
+
+    ``enrollments`` are accepted ones, so their students and courses exist: a mark that is
+    enrolled has both parents, and no separate link check is needed.
+    """
     rows = batch.withColumn("student_id", F.lower("student_id")).withColumn("status",
                                                                              F.upper("status"))
     rows = flag_enrolled(rows, enrollments)
-    rows = flag_known(rows, "student_id", student_netids.select("netid"), "_student")
-    rows = flag_known(rows, "course_id", course_ids.select("course_id"), "_course")
     reason = first_reason([
         ("too_long", too_long({"student_id": 7})),
         ("bad_enum", not_in_domain("status", STATUSES)),
         ("not_enrolled", ~F.col("_enrolled")),
-        ("missing_parent", orphan("student_id", "_student") | orphan("course_id", "_course")),
     ])
     return rows.select("student_id", "course_id", "date", "status", reason.alias(REASON))
 
@@ -301,9 +301,9 @@ def load(checked: DataFrame, table: str, table_root: str, on_error: str = "quara
          batch_id: str | None = None) -> dict:
     """Write a checked batch under ``table_root``: accepted rows and quarantined rejects.
 
-    With a ``batch_id`` the rows go to a ``batch=<id>`` partition that is
-    overwritten, not appended to, so re-running a batch after a failure replaces
-    its own output instead of duplicating it.
+    With a ``batch_id`` the rows go to a ``batch=<id>`` partition of each outcome.
+    Re-running a batch replaces both partitions, an outcome without rows included,
+    so no row of the earlier run is left in either.
 
     Accepted rows land in ``outcome=accepted`` (the loaded table, stored columns)
     and rejects with their reason in ``outcome=rejected``. In quarantine mode one
@@ -322,23 +322,23 @@ def load(checked: DataFrame, table: str, table_root: str, on_error: str = "quara
         if batch_id is None:
             accepted.write.mode("append").parquet(accepted_path(table_root))
         else:
-            (accepted.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("batch")
-             .parquet(accepted_path(table_root)))
+            accepted.write.mode("overwrite").parquet(f"{accepted_path(table_root)}/batch={batch_id}")
         return {"table": table, "n_read": counts["n"], "n_rejected": 0}
     status = F.when(F.col(REASON).isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
     typed = dict(f.strip().split(" ", 1) for f in STORED[table].split(", "))
     cols = ([F.col(c).cast(t).alias(c) for c, t in typed.items()]
             + [F.col(c) for c in checked.columns if c not in typed] + [status.alias("outcome")])
+    if batch_id is not None:
+        rows = staged(checked.select(*cols), f"checked-{table}")
+        for outcome, folder in (("accepted", accepted_path(table_root)), ("rejected", rejected_path(table_root))):
+            (rows.filter(F.col("outcome") == outcome).drop("outcome").write.mode("overwrite")
+             .parquet(f"{folder}/batch={batch_id}"))
+        counts = rows.agg(F.count(F.lit(1)).alias("n"), F.count(F.col(REASON)).alias("bad")).first()
+        return {"table": table, "n_read": counts["n"], "n_rejected": counts["bad"]}
     tally = Observation(f"load-{table}")
     observed = checked.select(*cols).observe(
         tally, F.count(F.lit(1)).alias("n"), F.count(F.col(REASON)).alias("bad"))
-    if batch_id is None:
-        observed.write.mode("append").partitionBy("outcome").parquet(table_root)
-    else:
-        (observed.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("outcome", "batch")
-         .parquet(table_root))
+    observed.write.mode("append").partitionBy("outcome").parquet(table_root)
     counts = tally.get
     return {"table": table, "n_read": counts["n"], "n_rejected": counts["bad"]}
 
@@ -418,8 +418,7 @@ def load_step(spark: SparkSession, raw_root: str, run: CampusLoad, table: str) -
         checked = check_enrollments(raw("enrollments"), run.table(spark, "students"),
                                     run.table(spark, "courses"))
     elif table == "attendance":
-        checked = check_attendance(raw("attendance"), run.table(spark, "enrollments"),
-                                   run.table(spark, "students"), run.table(spark, "courses"))
+        checked = check_attendance(raw("attendance"), run.table(spark, "enrollments"))
     elif table == "loans":
         checked = check_loans(raw("loans"), run.table(spark, "users"), run.as_of)
     elif table == "bus":

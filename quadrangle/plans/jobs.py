@@ -33,22 +33,32 @@ def update_gpa(students: DataFrame, changes: DataFrame) -> DataFrame:
     return updated.withColumn("gpa", F.col("gpa").try_cast("decimal(3,2)"))
 
 
-def enroll_students(enrollments: DataFrame, requests: DataFrame, students: DataFrame,
+def enroll_students(requests: DataFrame, students: DataFrame,
                     courses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Append requests (student_id, course_id) with score 0 when student and course exist.
+    """Accepted requests (student_id, course_id) as new enrollments with score 0, and the others.
 
     Only the two links are checked: no duplicate, capacity or prerequisite check.
-    Returns (all enrollments after the append, rejected requests).
     """
     known_students = students.select(F.col("netid").alias("_s")).distinct()
     known_courses = courses.select(F.col("course_id").alias("_c")).distinct()
-    accepted = (requests.join(known_students, F.col("student_id") == F.col("_s"), "left_semi")
-                .join(known_courses, F.col("course_id") == F.col("_c"), "left_semi"))
-    rejected = requests.join(accepted.select("student_id", "course_id").distinct(),
-                             ["student_id", "course_id"], "left_anti")
-    new_rows = accepted.select("student_id", "course_id",
-                               F.lit(0.0).cast(enrollments.schema["score"].dataType).alias("score"))
-    return enrollments.unionByName(new_rows), rejected
+    checked = (requests.join(known_students, F.col("student_id") == F.col("_s"), "left")
+               .join(known_courses, F.col("course_id") == F.col("_c"), "left"))
+    known = F.col("_s").isNotNull() & F.col("_c").isNotNull()
+    return (checked.filter(known).select("student_id", "course_id", F.lit(0.0).alias("score")),
+            checked.filter(~known).select(requests.columns))
+
+
+def append_enrollments(requests: DataFrame, students: DataFrame, courses: DataFrame,
+                       folder: str) -> tuple[DataFrame, DataFrame]:
+    """Append accepted requests to ``folder``/accepted and rejected ones to ``folder``/rejected.
+
+    Only the new rows are written. Returns both as read back.
+    """
+    out = []
+    for rows, name in zip(enroll_students(requests, students, courses), ("accepted", "rejected")):
+        rows.write.mode("append").parquet(f"{folder}/{name}")
+        out.append(requests.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}"))
+    return out[0], out[1]
 
 
 def enrollment_score_upsert(enrollments: DataFrame, batch: DataFrame) -> DataFrame:

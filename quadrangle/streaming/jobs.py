@@ -64,10 +64,9 @@ def ingest_output(spark: SparkSession, out_root: str, ddl: str) -> DataFrame:
 
 
 def attendance_check(parents: Callable[[], dict[str, DataFrame]]) -> BatchCheck:
-    """The attendance rules, with parent tables re-read for every micro-batch."""
+    """The attendance rules, with accepted enrollments re-read for every micro-batch."""
     def check(batch: DataFrame, batch_id: int) -> DataFrame:
-        p = parents()
-        return check_attendance(batch, p["enrollments"], p["students"], p["courses"])
+        return check_attendance(batch, parents()["enrollments"])
     return check
 
 

@@ -48,12 +48,8 @@ def test_attendance_stream_restart_equals_batch(spark, tmp_path):
              dt.date(2024, 1, 1) + dt.timedelta(days=i % 9), "PAp"[i % 3]) for i in range(60)]
     enrolled = spark.createDataFrame([(f"s{i}", Decimal("1.00"), Decimal("1.00")) for i in range(4)],
                                      "student_id string, course_id decimal(7,2), score decimal(5,2)")
-    students = spark.createDataFrame([(f"s{i}",) for i in range(5)], "netid string")
-    courses = spark.createDataFrame([(Decimal("1.00"),), (Decimal("2.00"),)],
-                                    "course_id decimal(7,2)")
     landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
-    check = streams.attendance_check(lambda: {"enrollments": enrolled, "students": students,
-                                              "courses": courses})
+    check = streams.attendance_check(lambda: {"enrollments": enrolled})
     for part in range(4):
         spark.createDataFrame(rows[part * 15:(part + 1) * 15], schema).coalesce(1) \
             .write.parquet(f"{landing}/part={part}")
@@ -61,8 +57,7 @@ def test_attendance_stream_restart_equals_batch(spark, tmp_path):
             streams.run_ingest_stream(streams.file_stream(spark, landing, "attendance"),
                                       check, out, ck)
     streamed = streams.ingest_output(spark, out, schema)
-    batch = ingest.check_attendance(spark.createDataFrame(rows, schema), enrolled, students,
-                                    courses)
+    batch = ingest.check_attendance(spark.createDataFrame(rows, schema), enrolled)
     assert sorted(map(_text, streamed.collect())) == sorted(map(_text, batch.collect()))
 
 

@@ -22,15 +22,15 @@ D = dt.date(1990, 5, 15)
 def test_user_trigger_rules(spark):
     # Made-up people and passwords, for the test only.
     users = spark.createDataFrame([
-        ("netid61", "pass", "Alice", "Smith", "alice@email.com", 1, None, D, "S"),
-        ("netid41", "pass1234", "Alice", "Smith", "alice@gmail.com", 1, None, D, "S"),
-        ("netid42", "pass", "Alice", "Smith", "alice@gmail.com", 1, None, D, "S"),
-        ("netid43", "ééé", "Alice", "Smith", "x@EMAIL.com.example", 1, None, D, "S"),
-        ("netid44", None, "Alice", "Smith", None, 1, None, D, "S"),
+        ("kmo1001", "fig", "Karim", "Oduya", "k.oduya@email.com", 7, None, D, "S"),
+        ("tve1002", "plum-tart", "Tova", "Eklund", "tova@post.example", 8, None, D, "A"),
+        ("jri1003", "kiwi", "Jun", "Rivas", "jun@post.example", 9, None, D, "F"),
+        ("lba1004", "ééé", "Lena", "Babic", "lena@EMAIL.com.example", 7, None, D, "S"),
+        ("oqu1005", None, "Omar", "Quist", None, 8, None, D, "S"),
     ], USERS)
     got = {r.netid: r.reject_reason for r in audits.validate_users(users).collect()}
-    assert got == {"netid61": "short_password", "netid41": "bad_email_domain",
-                   "netid42": "bad_email_domain", "netid43": None, "netid44": None}
+    assert got == {"kmo1001": "short_password", "tve1002": "bad_email_domain",
+                   "jri1003": "bad_email_domain", "lba1004": None, "oqu1005": None}
 
 
 def test_ingest_users_reason_order_and_keys(spark):
@@ -52,17 +52,17 @@ def test_ingest_users_reason_order_and_keys(spark):
 
 def test_attendance_trigger(spark):
     marks = spark.createDataFrame([
-        ("netid1", Decimal("104.04"), D, "P"), ("netid2", Decimal("101.01"), D, "P"),
-        (None, Decimal("101.01"), D, "P"), ("netid2", Decimal("101.01"), D, "A"),
+        ("hpa2001", Decimal("350.20"), D, "P"), ("wsi2002", Decimal("220.10"), D, "P"),
+        (None, Decimal("220.10"), D, "P"), ("wsi2002", Decimal("220.10"), D, "A"),
     ], "student_id string, course_id decimal(7,2), date date, status string")
     enrolled = spark.createDataFrame([
-        ("netid1", Decimal("101.01"), 1.0), ("netid2", Decimal("101.01"), 2.0),
-        ("netid2", Decimal("101.01"), 3.0),
+        ("hpa2001", Decimal("220.10"), 71.0), ("wsi2002", Decimal("220.10"), 64.5),
+        ("wsi2002", Decimal("220.10"), 88.0),
     ], "student_id string, course_id decimal(7,2), score double")
     got = sorted((r.student_id or "", r.status, r.reject_reason)
                  for r in audits.validate_attendance(marks, enrolled).collect())
-    assert got == [("", "P", "not_enrolled"), ("netid1", "P", "not_enrolled"),
-                   ("netid2", "A", None), ("netid2", "P", None)]
+    assert got == [("", "P", "not_enrolled"), ("hpa2001", "P", "not_enrolled"),
+                   ("wsi2002", "A", None), ("wsi2002", "P", None)]
 
 
 def test_stamp_loans_by_category(spark):
@@ -134,16 +134,58 @@ def test_gpa_coercion_half_up_and_overflow(spark):
     assert got == {1: Decimal("1.01"), 2: None, 3: None}
 
 
-def test_enroll_students_appends_repeats_and_rejects_unknown(spark):
-    enrollments = spark.createDataFrame([("s1", Decimal("1.00"), 50.0)],
-                                        "student_id string, course_id decimal(7,2), score double")
-    students = spark.createDataFrame([("s1",), ("s1",)], "netid string")
+def test_enrollment_requests_append_repeats_and_keep_rejects(spark, tmp_path):
+    students = spark.createDataFrame([("s1",), ("s1",), (None,)], "netid string")
     courses = spark.createDataFrame([(Decimal("1.00"),)], "course_id decimal(7,2)")
-    requests = spark.createDataFrame([("s1", Decimal("1.00")), ("s1", Decimal("2.00"))],
-                                     "student_id string, course_id decimal(7,2)")
-    merged, rejected = jobs.enroll_students(enrollments, requests, students, courses)
-    assert sorted(r.score for r in merged.collect()) == [0.0, 50.0]
-    assert [(r.student_id, r.course_id) for r in rejected.collect()] == [("s1", Decimal("2.00"))]
+    schema = "student_id string, course_id decimal(7,2)"
+    first = spark.createDataFrame([("s1", Decimal("1.00")), ("s1", Decimal("1.00")),
+                                   ("s1", Decimal("2.00")), (None, Decimal("1.00"))], schema)
+    jobs.append_enrollments(first, students, courses, str(tmp_path))
+    again = spark.createDataFrame([("s1", Decimal("1.00"))], schema)
+    added, rejected = jobs.append_enrollments(again, students, courses, str(tmp_path))
+    assert [(r.student_id, r.score) for r in added.collect()] == [("s1", 0.0)] * 3
+    assert sorted((r.student_id or "", r.course_id) for r in rejected.collect()) == [
+        ("", Decimal("1.00")), ("s1", Decimal("2.00"))]
+
+
+@pytest.mark.parametrize("before,after", [("ok", "x" * 31), ("x" * 31, "ok")])
+def test_rerun_batch_replaces_both_outcomes(spark, tmp_path, before, after):
+    def load(name):
+        stops = spark.createDataFrame([(name, 0, 1)], "stop_name string, offset_secs int, route bigint")
+        departures = spark.createDataFrame([], "route bigint, start_secs int")
+        checked = ingest.check_bus_schedule(departures, stops)
+        return ingest.load(checked, "stops", str(tmp_path), batch_id="2024-03-01")
+    load(before)
+    stats = load(after)
+    rows = [spark.read.parquet(p(str(tmp_path))).select("stop_name").collect()
+            for p in (ingest.accepted_path, ingest.rejected_path)]
+    assert [[r.stop_name for r in part] for part in rows] == ([["ok"], []] if after == "ok" else [[], [after]])
+    assert stats["n_read"] == 1 and stats["n_rejected"] == (after != "ok")
+
+
+def test_key_profile_of_an_empty_table_counts_zero(spark):
+    row = audits.key_profile(spark.createDataFrame([], "id bigint"), "id", "t").first()
+    assert tuple(row) == ("t", 0, 0, 0, 0)
+
+
+def test_temporal_text_must_end_where_it_ends(spark):
+    texts = spark.createDataFrame([("time", "12:00:00\n"), ("date", "2024-01-05\n"), ("time", "12:00:00")],
+                                  "kind string, text string")
+    got = {(r.kind, r.text): r.reject_reason for r in audits.coerce_temporal(texts).collect()}
+    assert got == {("time", "12:00:00\n"): "bad_time", ("date", "2024-01-05\n"): "bad_date",
+                   ("time", "12:00:00"): None}
+
+
+def test_sample_does_not_depend_on_file_splits(spark, small):
+    from quadrangle.plans import attendance
+    from quadrangle.sources.tables import read_raw
+    drawn, old = [], spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for size in (old, "100k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        marks = attendance.attendance_sample(read_raw(spark, small, "attendance"))
+        drawn.append(sorted(map(str, marks.collect())))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert drawn[0] == drawn[1] and drawn[0]
 
 
 def test_attendance_summary_all_present(spark):
@@ -192,9 +234,8 @@ def test_all_or_nothing_raises_and_writes_nothing(spark, tmp_path):
     assert not ingest.path_exists(spark, target)
 
 
-def test_global_ranks_distributed_path(spark, monkeypatch):
+def test_ranks_over_many_partitions(spark):
     from quadrangle.operators import ranking
-    monkeypatch.setattr(ranking, "SINGLE_TASK_BYTES", -1)
     values = [float(v % 13) for v in range(200)] + [None, None]
     df = spark.createDataFrame([(v,) for v in values], "v double").repartition(5)
     dense = {r.v: r.rank for r in ranking.dense_rank_desc(df, "v").collect()}
@@ -270,3 +311,19 @@ def test_rerun_batch_does_not_see_its_own_keys(spark, tmp_path, small):
     again = ingest.load_step(spark, small, run, "users")
     assert first == again
     assert run.table(spark, "users").count() == first["n_read"] - first["n_rejected"]
+
+
+def test_grouped_ranks_over_many_partitions(spark):
+    from quadrangle.operators import ranking
+    rows = [(g, float(v % 7) if v % 11 else None) for g in ("a", "b", None) for v in range(60)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    dense = {(r.g, r.v): r.rank for r in ranking.dense_rank_desc(df, "v", ["g"]).collect()}
+    gaps = {(r.g, r.v): r.rank for r in ranking.rank_desc(df, "v", ["g"]).collect()}
+    for g in ("a", "b", None):
+        values = [v for h, v in rows if h == g]
+        known = sorted({v for v in values if v is not None}, reverse=True)
+        for v in set(values):
+            above = [x for x in values if x is not None and (v is None or x > v)]
+            assert gaps[g, v] == len(above) + 1
+            assert dense[g, v] == len({*above}) + 1
+    assert len(known) == 7
