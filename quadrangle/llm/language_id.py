@@ -51,7 +51,10 @@ def _symbols(text: str, symbol_of: np.ndarray) -> np.ndarray:
 
 
 def suffix_automaton(symbols: np.ndarray, n_symbols: int) -> np.ndarray:
-    """Transitions of the automaton that accepts every substring of ``symbols``; -1 for none."""
+    """Transitions of the automaton that accepts every substring of ``symbols``; -1 for none.
+
+    Row 0 is the start; the last row is a state that nothing follows.
+    """
     steps, link, length = [{}], [-1], [0]
     last = 0
     for c in symbols.tolist():
@@ -76,7 +79,7 @@ def suffix_automaton(symbols: np.ndarray, n_symbols: int) -> np.ndarray:
                 q = copy
             link[new] = q
         last = new
-    table = np.full((len(steps), n_symbols), -1, np.int32)
+    table = np.full((len(steps) + 1, n_symbols), -1, np.int32)
     for state, own in enumerate(steps):
         table[state, list(own)] = list(own.values())
     return table
@@ -129,7 +132,8 @@ def count_phrases(model: LanguageModel, texts: list[np.ndarray]) -> np.ndarray:
     active = np.searchsorted(-lengths[order], -np.arange(SEGMENT), side="left")
     steps = [model.steps[k] for k in range(languages)]
     for k in range(languages):
-        start = np.maximum(steps[k][:n_symbols], 0)  # a symbol that never occurs is a phrase itself
+        # a symbol that never occurs is a phrase itself
+        start = np.where(steps[k][:n_symbols] < 0, steps[k].size // n_symbols - 1, steps[k][:n_symbols])
         state = start[grid[0]]
         for j in range(1, SEGMENT):
             if not (n := active[j]):
