@@ -36,11 +36,15 @@ TRAINING_DOCS, TRAINING_TOKENS, DICTIONARY_BYTES = 2000, 4096, 64 << 10
 def train_dictionary(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> bytes:
     """A dictionary for id arrays, from a sample bounded by ``TRAINING_DOCS`` and ``TRAINING_TOKENS``.
 
-    The sample is the documents whose id hashes lowest. Too small a table gives an empty
+    The sample is the texts whose hashes are lowest. Too small a table gives an empty
     dictionary, which leaves the frames valid.
     """
-    sample = (docs.select("text").where(F.octet_length("text").between(1, 8 * TRAINING_TOKENS))
-              .orderBy(F.xxhash64("text")).limit(TRAINING_DOCS).collect())
+    texts = docs.select("text").where(F.octet_length("text").between(1, 8 * TRAINING_TOKENS))
+    # hashes are even, so a share of their range gives about that share of the texts
+    share = min(1.0, 2 * TRAINING_DOCS / max(1, texts.count()))
+    sample = texts.withColumn("order", F.xxhash64("text")).where(
+        F.expr("order / 18446744073709551616D + 0.5D") <= share).distinct().collect()
+    sample = sorted(sample, key=lambda r: r["order"])[:TRAINING_DOCS]
     arrays = [np.append(encode(tokenizer, r["text"]), np.uint32(end_id))[:TRAINING_TOKENS]
               .astype("<u4").tobytes() for r in sample]
     try:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrangle.llm.tokenizing import library_tokenizer, tokenizer_file
+from quadrangle.session import staged
 
 TABLE_WORDS = 200_000
 LONGEST_WORD = 64
@@ -52,6 +53,16 @@ def count_words(docs: DataFrame, size: int = TABLE_WORDS) -> DataFrame:
             .groupBy("word").agg(F.sum("n").alias("n")))
 
 
+def frequent_words(docs: DataFrame, size: int) -> DataFrame:
+    """About the ``size`` most frequent words, with their counts ``n``, chosen by a least count."""
+    counts = staged(count_words(docs, size), "word-counts")
+    total = counts.count()
+    if total <= size:
+        return counts
+    least = counts.agg(F.percentile_approx("n", 1 - size / total, 10_000)).first()[0]
+    return counts.where(F.col("n") > least)
+
+
 def encode_words(tokenizer: str, words: list[str]) -> list[bytes]:
     """The ids of each word as little-endian unsigned 32-bit integers."""
     found = library_tokenizer(tokenizer).encode_batch_fast(words, add_special_tokens=False)
@@ -66,7 +77,7 @@ def word_table(docs: DataFrame, tokenizer: str, size: int = TABLE_WORDS) -> dict
                 [batch.column(0), pa.array(encode_words(tokenizer, batch.column(0).to_pylist()), pa.binary())],
                 names=["word", "ids"])
 
-    top = count_words(docs, size).orderBy(F.desc("n"), "word").limit(size).select("word")
+    top = frequent_words(docs, size).select("word")
     return dict(zip(*(c.to_pylist() for c in top.mapInArrow(encoded, "word string, ids binary")
                       .toArrow().columns)))
 
