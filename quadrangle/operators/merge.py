@@ -9,8 +9,10 @@ picked with one aggregation per key; the target is never collected.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -48,12 +50,29 @@ def update_by_key(target: DataFrame, winners: DataFrame, keys: Sequence[str],
     return joined.select(*cols)
 
 
-def upsert(target: DataFrame, winners: DataFrame, keys: Sequence[str],
-           values: Sequence[str]) -> DataFrame:
-    """``update_by_key``, plus one inserted row per winner whose key is not in the target."""
-    updated = update_by_key(target, winners, keys, values)
-    fresh = winners.join(target.select(*keys).distinct(), list(keys), "left_anti")
-    fresh = fresh.select(*[F.col(c) if c in fresh.columns else F.lit(None).alias(c)
-                           for c in target.columns])
-    return updated.unionByName(fresh.select(*[F.col(c).cast(target.schema[c].dataType)
-                                              for c in target.columns]))
+def upsert(target: DataFrame, winners: DataFrame, keys: Sequence[str], values: Sequence[str],
+           inserted: Sequence[str] = ()) -> DataFrame:
+    """``update_by_key``, plus one inserted row per winner whose key is not in the target.
+
+    One full outer join does both. Inserted rows also take the winner's ``inserted``
+    columns, which matched rows keep; other columns of an inserted row are NULL.
+    """
+    given = winners.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
+                           *[F.col(v).alias(f"_v_{v}") for v in (*values, *inserted)],
+                           F.lit(True).alias("_matched"))
+    same = reduce(and_, [F.col(k) == F.col(f"_k_{k}") for k in keys])
+    old = F.col("_old").isNotNull()
+
+    def merged(name: str) -> Column:
+        if name in keys:
+            value = F.when(old, F.col(name)).otherwise(F.col(f"_k_{name}"))
+        elif name in values:
+            value = F.when(F.col("_matched"), F.col(f"_v_{name}")).otherwise(F.col(name))
+        elif name in inserted:
+            value = F.when(old, F.col(name)).otherwise(F.col(f"_v_{name}"))
+        else:
+            value = F.col(name)
+        return value.cast(target.schema[name].dataType).alias(name)
+
+    return (target.withColumn("_old", F.lit(True)).join(given, same, "full_outer")
+            .select(*[merged(c) for c in target.columns]))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quadrangle.sources.tables import read_raw
@@ -137,3 +137,69 @@ def approx_score_quantiles(enrollments: DataFrame, accuracy: int = 1000) -> Data
 
 def run_approx_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return approx_score_quantiles(read_raw(spark, root, "enrollments"))
+
+
+def course_capacity_pressure(courses: DataFrame, enrollments: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Each course's distinct students against the seats of its room; above 1 the room is overfull.
+
+    A course with two rooms is compared with each. Unknown rooms, and rooms without seats, have
+    no pressure.
+    """
+    placed = courses.select("course_id", "room_id").dropna().distinct()
+    taken = enrollments.groupBy("course_id").agg(F.count(F.lit(1)).alias("_n"),
+                                                 F.count_distinct("student_id").alias("_s"))
+    return (placed.join(taken, "course_id", "left")
+            .join(rooms.select("room_id", F.col("capacity").alias("seats")), "room_id", "left")
+            .select("course_id", "room_id", F.coalesce("_n", F.lit(0)).alias("n_enrollments"),
+                    F.coalesce("_s", F.lit(0)).alias("n_students"), "seats")
+            .withColumn("pressure", F.try_divide(F.col("n_students").cast("double"), F.col("seats"))))
+
+
+COURSE_CAPACITY_PRESSURE_SQL = """
+SELECT c.course_id, c.room_id, count(e.course_id) AS n_enrollments, count(DISTINCT e.student_id) AS n_students,
+       r.capacity AS seats, count(DISTINCT e.student_id) / nullif(r.capacity, 0) AS pressure
+FROM (SELECT DISTINCT course_id, room_id FROM courses WHERE course_id IS NOT NULL AND room_id IS NOT NULL) c
+LEFT JOIN enrollments e ON e.course_id = c.course_id LEFT JOIN rooms r ON r.room_id = c.room_id
+GROUP BY c.course_id, c.room_id, r.capacity
+"""
+
+
+def run_course_capacity_pressure(spark: SparkSession, root: str) -> DataFrame:
+    return course_capacity_pressure(*(read_raw(spark, root, t) for t in ("courses", "enrollments", "rooms")))
+
+
+def course_companions(enrollments: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` other courses that most of a course's students also take.
+
+    ``share`` is the part of the course's students who take the companion. Equal numbers of
+    shared students rank by the smaller companion first.
+    """
+    taken = enrollments.select("student_id", "course_id").dropna().distinct()
+    sizes = taken.groupBy("course_id").agg(F.count(F.lit(1)).alias("_size"))
+    other = taken.select("student_id", F.col("course_id").alias("companion_id"))
+    shared = (taken.join(other, "student_id").filter(F.col("course_id") < F.col("companion_id"))
+              .groupBy("course_id", "companion_id").agg(F.count(F.lit(1)).alias("n_shared")))
+    # each pair is counted once and then listed for both of its courses
+    both = shared.select("n_shared", F.explode(F.array(
+        F.struct(F.col("course_id").alias("a"), F.col("companion_id").alias("b")),
+        F.struct(F.col("companion_id").alias("a"), F.col("course_id").alias("b")))).alias("p"))
+    best = Window.partitionBy("course_id").orderBy(F.desc("n_shared"), "companion_id")
+    top = (both.select(F.col("p.a").alias("course_id"), F.col("p.b").alias("companion_id"), "n_shared")
+           .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k))
+    return top.join(sizes, "course_id").select("course_id", "companion_id", "n_shared",
+                                               (F.col("n_shared") / F.col("_size")).alias("share"), "rank")
+
+
+COURSE_COMPANIONS_SQL = """
+WITH t AS (SELECT DISTINCT student_id, course_id FROM enrollments
+           WHERE student_id IS NOT NULL AND course_id IS NOT NULL)
+SELECT a.course_id, b.course_id AS companion_id, count(*) AS n_shared,
+       count(*) / (SELECT count(*) FROM t WHERE t.course_id = a.course_id) AS share,
+       CAST(row_number() OVER (PARTITION BY a.course_id ORDER BY count(*) DESC, b.course_id) AS INTEGER) AS rank
+FROM t a JOIN t b ON a.student_id = b.student_id AND a.course_id <> b.course_id
+GROUP BY a.course_id, b.course_id QUALIFY rank <= 10
+"""
+
+
+def run_course_companions(spark: SparkSession, root: str) -> DataFrame:
+    return course_companions(read_raw(spark, root, "enrollments"))

@@ -79,6 +79,4 @@ def student_snapshot_merge(students: DataFrame, batch: DataFrame) -> DataFrame:
     """
     values = [c for c in students.columns if c not in ("netid",)]
     winners = latest_per_key(batch.withColumn("_order", F.col("id")), ["netid"], "_order", values)
-    updated = update_by_key(students, winners, ["netid"], [v for v in values if v != "id"])
-    fresh = winners.join(students.select("netid").distinct(), "netid", "left_anti")
-    return updated.unionByName(fresh.select(*students.columns))
+    return upsert(students, winners, ["netid"], [v for v in values if v != "id"], inserted=["id"])

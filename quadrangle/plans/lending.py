@@ -125,3 +125,42 @@ def approx_popular_books(loans: DataFrame, k: int = 100) -> DataFrame:
 
 def run_approx_popular_books(spark: SparkSession, root: str) -> DataFrame:
     return approx_popular_books(read_raw(spark, root, "loans"))
+
+
+RETURNS_DATE = dt.date(2025, 12, 19)
+
+
+def late_loans(loans: DataFrame, users: DataFrame, returns: DataFrame, as_of: dt.date = RETURNS_DATE) -> DataFrame:
+    """Every loan kept past its due date by ``as_of``, returned or still out, with the days late.
+
+    The due date follows from the borrower's category, whatever was supplied. The earliest
+    return of a loan counts; later ones, and those after ``as_of``, are ignored.
+    """
+    loan = ["borrower_id", "book_id", "borrow_date"]
+    back = (returns.filter(F.col("return_date") <= F.lit(as_of)).groupBy(*loan)
+            .agg(F.min("return_date").alias("returned_on")))
+    cats = user_categories(users).withColumnRenamed("netid", "_netid")
+    kept = F.datediff(F.coalesce("returned_on", F.lit(as_of)), "due_date")
+    return (loans.select(*loan).dropna().distinct().join(back, loan, "left")
+            .join(cats, F.col("borrower_id") == F.col("_netid"), "left")
+            .withColumn("due_date", F.date_add("borrow_date", loan_days(F.col("category"))))
+            .select(*loan, "due_date", "returned_on", kept.alias("days_late")).filter(F.col("days_late") > 0))
+
+
+LATE_LOANS_SQL = """
+WITH c AS (SELECT netid, CASE WHEN count(DISTINCT coalesce(upper(category), '-')) = 1 THEN min(upper(category)) END
+                         AS category FROM users GROUP BY netid),
+r AS (SELECT borrower_id, book_id, borrow_date, min(return_date) AS returned_on FROM book_returns
+      WHERE return_date <= DATE '2025-12-19' GROUP BY ALL),
+l AS (SELECT DISTINCT l.borrower_id, l.book_id, l.borrow_date,
+             CAST(l.borrow_date + CASE c.category WHEN 'S' THEN 7 WHEN 'A' THEN 10 ELSE 5 END AS DATE) AS due_date
+      FROM loans l LEFT JOIN c ON c.netid = l.borrower_id
+      WHERE l.borrower_id IS NOT NULL AND l.book_id IS NOT NULL AND l.borrow_date IS NOT NULL)
+SELECT l.*, r.returned_on, CAST(coalesce(r.returned_on, DATE '2025-12-19') - l.due_date AS INTEGER) AS days_late
+FROM l LEFT JOIN r USING (borrower_id, book_id, borrow_date)
+WHERE coalesce(r.returned_on, DATE '2025-12-19') > l.due_date
+"""
+
+
+def run_late_loans(spark: SparkSession, root: str) -> DataFrame:
+    return late_loans(*(read_raw(spark, root, t) for t in ("loans", "users", "book_returns")))

@@ -17,6 +17,8 @@ def ddl(text: str) -> str:
 
 
 RAW = {
+    "rooms": ddl("room_id bigint, building_name string, capacity int"),
+    "book_returns": ddl("borrower_id string, book_id bigint, borrow_date date, return_date date"),
     "users": ddl("netid string, password string, first_name string, last_name string, "
                  "email string, address_id bigint, phone string, dob date, category string"),
     "students": ddl("id bigint, netid string, gpa double, degree string, major_id bigint, "
