@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from quadrangle.functions import sql_functions
 from quadrangle.operators.rules import (REASON, any_null, apply_defaults, first_reason,
                                         flag_repeated_keys, too_long)
-from quadrangle.plans.ingest import (IngestError, accepted_path, load, read_table,
+from quadrangle.plans.ingest import (IngestError, RawTables, accepted_path, check_attendance, check_loans,
+                                     check_users, load, load_campus, new_load, read_table,
                                      with_load_rules)
 from quadrangle.plans.jobs import write_snapshot
 from quadrangle.session import work_dir
@@ -94,11 +96,13 @@ def check_credit_fees(batch: DataFrame) -> DataFrame:
     return batch.withColumn(REASON, F.lit(None).cast("string"))
 
 
+REFERENCE_CHECKS = {"departments": check_departments, "levels": check_levels, "credit_fees": check_credit_fees}
+
+
 def load_reference_tables(spark: SparkSession, root: str, folder: str) -> DataFrame:
     """Load departments, levels and credit_fees, each all or nothing, into ``folder``."""
     results = []
-    for table, check in (("departments", check_departments), ("levels", check_levels),
-                         ("credit_fees", check_credit_fees)):
+    for table, check in REFERENCE_CHECKS.items():
         target = accepted_path(f"{folder}/{table}")
         try:
             stats = load(check(read_raw(spark, root, table)), table, f"{folder}/{table}",
@@ -116,25 +120,56 @@ def run_ingest_reference_tables(spark: SparkSession, root: str) -> DataFrame:
     return load_reference_tables(spark, root, work_dir(spark, "reference-tables"))
 
 
-def publish_campus_load(spark: SparkSession, raw_root: str, namespace: str, location: str,
+def publish_campus_load(spark: SparkSession, raw_tables: RawTables, namespace: str, location: str,
                         as_of=None) -> DataFrame:
-    """Set up the namespace, run a full validated load, and append the accepted rows.
+    """Run a full validated load, then set up the namespace and append the accepted rows.
 
-    Each loaded table's accepted rows are inserted by name into the declared
-    catalog table; rejected rows stay in the load's quarantine. Returns every
-    declared table with its row count read back from the catalog.
+    All tables are checked and written to a folder of their own first, the three fixed ones all
+    or nothing: a load that fails leaves an earlier namespace as it was. Each table's accepted
+    rows are inserted by name into the declared catalog table; rejected rows stay in the load's
+    quarantine. Returns every declared table with its row count read back from the catalog.
     """
-    from quadrangle.plans.ingest import load_campus, new_load
+    run = load_campus(spark, raw_tables, new_load(spark, as_of))
+    for table, check in REFERENCE_CHECKS.items():
+        rows = raw_tables(table) if callable(raw_tables) else read_raw(spark, raw_tables, table)
+        load(check(rows), table, run.table_root(table), on_error="raise")
     setup_campus_database(spark, namespace, location)
-    run = load_campus(spark, raw_root, new_load(spark, as_of))
     for table in ("users", "students", "appointments", "courses", "enrollments", "attendance",
-                  "loans", "departures", "stops"):
+                  "loans", "departures", "stops", *REFERENCE_CHECKS):
         insert_rows(run.table(spark, table), namespace, table)
-    for table in ("departments", "levels", "credit_fees"):
-        insert_rows(read_raw(spark, raw_root, table), namespace, table)
     return table_counts(spark, namespace, list(STORED))
 
 
+def append_campus_batch(spark: SparkSession, users: DataFrame, attendance: DataFrame, loans: DataFrame,
+                        namespace: str, as_of: dt.date | None = None) -> DataFrame:
+    """Check new people, marks and loans against the live tables of ``namespace`` and append what passes.
+
+    People come first, so that those just accepted can borrow. Everything is checked and written
+    aside before the first append, so a failed check leaves the live tables unchanged; each append
+    then copies checked rows by column position, and adds all of them or none. Rejected rows stay in
+    the batch's quarantine with their reasons. Returns for each table ``rows_before``,
+    ``batch_rows``, ``rejected_rows`` and ``rows_after``, read back from the catalog.
+    """
+    tables, run = ["users", "attendance", "loans"], new_load(spark, as_of)
+
+    def live(name: str) -> DataFrame:
+        return spark.table(f"{namespace}.{name}")
+
+    def stage(table: str, checked: DataFrame) -> None:
+        run.stats[table] = load(checked, table, run.table_root(table))
+
+    stage("users", check_users(users, live("users")))
+    stage("attendance", check_attendance(attendance, live("enrollments")))
+    stage("loans", check_loans(loans, live("users").unionByName(run.table(spark, "users")), run.as_of))
+    before = {r["table_name"]: r["n_rows"] for r in table_counts(spark, namespace, tables).collect()}
+    for table in tables:
+        insert_rows(run.table(spark, table), namespace, table, by_name=False)
+    batch = spark.createDataFrame(
+        [(t, before[t], run.stats[t]["n_read"], run.stats[t]["n_rejected"]) for t in tables],
+        "table_name string, rows_before bigint, batch_rows bigint, rejected_rows bigint")
+    return batch.join(table_counts(spark, namespace, tables).withColumnRenamed("n_rows", "rows_after"), "table_name")
+
+
 def run_publish_campus_load(spark: SparkSession, root: str) -> DataFrame:
     """Publish a full load into a fresh namespace; the counts are written before it is dropped."""
     ns = _fresh_namespace()

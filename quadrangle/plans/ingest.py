@@ -13,6 +13,7 @@ also cuts the lineage between stages.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -397,10 +398,14 @@ LOAD_ORDER = ["users", "students", "appointments", "courses", "enrollments", "at
               "loans", "bus"]
 
 
-def load_step(spark: SparkSession, raw_root: str, run: CampusLoad, table: str) -> dict:
+#: Where raw tables come from: a folder, or a function from a table's name to its rows.
+RawTables = str | Callable[[str], DataFrame]
+
+
+def load_step(spark: SparkSession, raw_tables: RawTables, run: CampusLoad, table: str) -> dict:
     """Validate and write one raw table against the tables already loaded in ``run``."""
     def raw(name: str) -> DataFrame:
-        return read_raw(spark, raw_root, name)
+        return raw_tables(name) if callable(raw_tables) else read_raw(spark, raw_tables, name)
 
     if table == "users":
         checked = check_users(raw("users"), run.existing(spark, "users"))
@@ -437,11 +442,11 @@ def load_step(spark: SparkSession, raw_root: str, run: CampusLoad, table: str) -
     return stats
 
 
-def load_campus(spark: SparkSession, raw_root: str, run: CampusLoad,
+def load_campus(spark: SparkSession, raw_tables: RawTables, run: CampusLoad,
                 upto: str | None = None) -> CampusLoad:
     """Load the raw tables in parent-first order, stopping after ``upto`` if given."""
     for table in LOAD_ORDER:
-        load_step(spark, raw_root, run, table)
+        load_step(spark, raw_tables, run, table)
         if table == upto:
             break
     return run
