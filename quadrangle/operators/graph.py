@@ -1,14 +1,13 @@
 """Walks over the prerequisite graph as iterated joins.
 
-Edges are distinct (course_id, prerequisite_id) pairs. Walks are found by
+Edges are distinct (course_id, prerequisite_id) pairs. The closure is found by
 path doubling: each round joins the table of known pairs with itself, so after
 round k every pair joined by a path of at most 2^k edges is known, and a chain
-of length L needs about log2(L) rounds rather than L. Shortest distances combine
-by ``min`` (cycles then end the walk); longest chains combine by ``max`` over
-the acyclic part only. Each round is written to the shared working folder and
-read back, which bounds the lineage by one round and lets a lost executor
-recompute only that round; the row count and step total observed during the
-write decide whether another round is needed.
+of length L needs about log2(L) rounds rather than L. Chain depths and cycles
+need no pairs: edges to courses without open edges are peeled off round by
+round, and what is left leads into a cycle. Each round is written to the shared
+working folder and read back, which bounds the lineage by one round and lets a
+lost executor recompute only that round.
 """
 
 from __future__ import annotations
@@ -34,10 +33,10 @@ def _write_round(pairs: DataFrame, path: str) -> tuple[int, int]:
     return tally.get["n"], tally.get["total"]
 
 
-def _doubling(edges: DataFrame, combine, label: str) -> DataFrame:
-    """Pairs (src, dst, steps) joined by a walk, with ``combine`` (min or max) of their lengths."""
+def closure(edges: DataFrame) -> DataFrame:
+    """(src, dst, steps): every pair joined by a path, with the fewest edges."""
     spark = edges.sparkSession
-    folder = work_dir(spark, label)
+    folder = work_dir(spark, "closure")
     path = f"{folder}/round=0"
     seen = _write_round(edges.select("src", "dst", F.lit(1).alias("steps")), path)
     for rnd in itertools.count(1):
@@ -46,8 +45,7 @@ def _doubling(edges: DataFrame, combine, label: str) -> DataFrame:
         longer = (a.join(b, F.col("a.dst") == F.col("b.src"))
                   .select(F.col("a.src").alias("src"), F.col("b.dst").alias("dst"),
                           (F.col("a.steps") + F.col("b.steps")).alias("steps")))
-        merged = (known.unionByName(longer).groupBy("src", "dst")
-                  .agg(combine("steps").alias("steps")))
+        merged = known.unionByName(longer).groupBy("src", "dst").agg(F.min("steps").alias("steps"))
         path = f"{folder}/round={rnd}"
         now = _write_round(merged, path)
         if now == seen:
@@ -56,9 +54,31 @@ def _doubling(edges: DataFrame, combine, label: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def closure(edges: DataFrame) -> DataFrame:
-    """(src, dst, steps): every pair joined by a path, with the fewest edges."""
-    return _doubling(edges, F.min, "closure")
+def peeled(edges: DataFrame) -> DataFrame:
+    """(src, dst, steps): the longest walk that starts with each edge; NULL if it can go on forever.
+
+    An edge is closed once its end has no open edges, which takes as many rounds as the
+    longest chain has edges. Every round reads only the edges still open.
+    """
+    spark = edges.sparkSession
+    folder = work_dir(spark, "peeled")
+    columns = f"src {edges.schema['src'].dataType.simpleString()}, dst {edges.schema['dst'].dataType.simpleString()}"
+    rows, n_open = edges.select("src", "dst"), None
+    for steps in itertools.count(1):
+        going_on = rows.select(F.col("src").alias("_next")).distinct()
+        path, tally = f"{folder}/steps={steps}", Observation("open edges")
+        (rows.join(going_on, F.col("dst") == F.col("_next"), "left")
+         .select("src", "dst", F.col("_next").isNotNull().alias("open"))
+         .observe(tally, F.count(F.when(F.col("open"), 1)).alias("n"))
+         .write.partitionBy("open").parquet(path))
+        seen, n_open = n_open, tally.get["n"]
+        if n_open:
+            rows = spark.read.schema(columns).parquet(f"{path}/open=true")
+        if n_open in (0, seen):
+            break
+    closed = (spark.read.schema(f"{columns}, steps int, open boolean").parquet(folder)
+              .filter(~F.col("open")).select("src", "dst", "steps"))
+    return closed.unionByName(rows.select("src", "dst", F.lit(None).cast("int").alias("steps"))) if n_open else closed
 
 
 def cycle_members(reach: DataFrame) -> DataFrame:
@@ -67,22 +87,12 @@ def cycle_members(reach: DataFrame) -> DataFrame:
         F.col("src").alias("course_id"), F.col("steps").alias("cycle_length"))
 
 
-def longest_chain(edges: DataFrame, nodes: DataFrame, reach: DataFrame) -> DataFrame:
+def longest_chain(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """(course_id, depth): longest edge count below each node; NULL if a cycle is reachable.
 
-    Nodes reaching a cycle are set aside first; on the remaining acyclic part
-    every walk is a path, so the longest path per pair is found by doubling
-    with ``max``, and a node's depth is its longest path to anything (targets
-    that are not nodes end a chain). Nodes without edges have depth 0.
+    Targets that are not nodes end a chain. Nodes without edges have depth 0.
     """
-    cyclic = cycle_members(reach).select(F.col("course_id").alias("_c"))
-    tainted = (reach.join(cyclic, F.col("dst") == F.col("_c"), "left_semi").select("src")
-               .union(cyclic.select(F.col("_c").alias("src"))).distinct()
-               .withColumnRenamed("src", "_bad"))
-    clean = edges.join(tainted, F.col("src") == F.col("_bad"), "left_anti")
-    longest = (_doubling(clean, F.max, "chains").groupBy("src")
-               .agg(F.max("steps").alias("_depth")))
+    longest = peeled(edges).groupBy("src").agg(
+        F.when(F.count("steps") == F.count(F.lit(1)), F.max("steps")).alias("_depth"))
     return (nodes.join(longest, nodes.course_id == longest.src, "left")
-            .join(tainted, F.col("course_id") == F.col("_bad"), "left")
-            .select("course_id", F.when(F.col("_bad").isNull(), F.coalesce("_depth", F.lit(0)))
-                    .cast("int").alias("depth")))
+            .select("course_id", F.when(F.col("src").isNull(), 0).otherwise(F.col("_depth")).cast("int").alias("depth")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrangle.operators.graph import closure, cycle_members, longest_chain, prerequisite_edges
+from quadrangle.operators.graph import closure, cycle_members, longest_chain, peeled, prerequisite_edges
 from quadrangle.sources.tables import read_raw
 
 
@@ -61,7 +61,7 @@ def prerequisite_depth(courses: DataFrame) -> DataFrame:
     """Longest prerequisite chain below each course; NULL where a cycle can be reached."""
     edges = prerequisite_edges(courses)
     nodes = courses.filter(F.col("course_id").isNotNull()).select("course_id").distinct()
-    return longest_chain(edges, nodes, closure(edges))
+    return longest_chain(edges, nodes)
 
 
 def run_prerequisite_depth(spark: SparkSession, root: str) -> DataFrame:
@@ -73,7 +73,8 @@ def prerequisite_cycles(courses: DataFrame) -> DataFrame:
 
     ``cycle_id`` is the smallest course among those mutually reachable with it.
     """
-    reach = closure(prerequisite_edges(courses))
+    endless = peeled(prerequisite_edges(courses)).filter(F.col("steps").isNull())
+    reach = closure(endless.select("src", "dst"))
     members = cycle_members(reach)
     back = reach.select(F.col("src").alias("_b_src"), F.col("dst").alias("_b_dst"))
     mutual = (reach.join(back, (F.col("src") == F.col("_b_dst")) & (F.col("dst") == F.col("_b_src")))

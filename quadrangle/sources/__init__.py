@@ -1,5 +1,5 @@
 """Table schemas, raw scans and the campus catalog."""
 
-from quadrangle.sources.tables import read_many, read_raw, table_path
+from quadrangle.sources.tables import read_raw, table_path
 
-__all__ = ["read_raw", "read_many", "table_path"]
+__all__ = ["read_raw", "table_path"]

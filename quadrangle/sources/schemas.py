@@ -10,62 +10,56 @@ from __future__ import annotations
 
 COURSE_ID = "decimal(7,2)"
 
-
-def ddl(text: str) -> str:
-    """A schema as a DDL string; readers and ``CREATE TABLE`` take it directly."""
-    return text
-
-
 RAW = {
-    "rooms": ddl("room_id bigint, building_name string, capacity int"),
-    "book_returns": ddl("borrower_id string, book_id bigint, borrow_date date, return_date date"),
-    "users": ddl("netid string, password string, first_name string, last_name string, "
-                 "email string, address_id bigint, phone string, dob date, category string"),
-    "students": ddl("id bigint, netid string, gpa double, degree string, major_id bigint, "
-                    "minor_id bigint, current_year int, completion_year int, credit_hours int"),
-    "appointments": ddl("id bigint, netid string, role string, degree string, "
-                        "department_id bigint, level_num bigint, office int"),
-    "departments": ddl("id bigint, name string, school string, head_id bigint"),
-    "levels": ddl("level bigint, designation string, salary int"),
-    "credit_fees": ddl("credits int, fee int"),
-    "courses": ddl(f"course_id {COURSE_ID}, name string, faculty_id string, term string, "
-                   f"modality string, credits int, room_id bigint, prerequisite_id {COURSE_ID}"),
-    "enrollments": ddl(f"student_id string, course_id {COURSE_ID}, score double"),
-    "attendance": ddl(f"student_id string, course_id {COURSE_ID}, date date, status string"),
-    "loans": ddl("borrower_id string, book_id bigint, borrow_date date, due_date date"),
-    "departures": ddl("route bigint, start_secs int"),
-    "stops": ddl("stop_name string, offset_secs int, route bigint"),
+    "rooms": "room_id bigint, building_name string, capacity int",
+    "book_returns": "borrower_id string, book_id bigint, borrow_date date, return_date date",
+    "users": ("netid string, password string, first_name string, last_name string, "
+              "email string, address_id bigint, phone string, dob date, category string"),
+    "students": ("id bigint, netid string, gpa double, degree string, major_id bigint, "
+                 "minor_id bigint, current_year int, completion_year int, credit_hours int"),
+    "appointments": ("id bigint, netid string, role string, degree string, "
+                     "department_id bigint, level_num bigint, office int"),
+    "departments": "id bigint, name string, school string, head_id bigint",
+    "levels": "level bigint, designation string, salary int",
+    "credit_fees": "credits int, fee int",
+    "courses": (f"course_id {COURSE_ID}, name string, faculty_id string, term string, "
+                f"modality string, credits int, room_id bigint, prerequisite_id {COURSE_ID}"),
+    "enrollments": f"student_id string, course_id {COURSE_ID}, score double",
+    "attendance": f"student_id string, course_id {COURSE_ID}, date date, status string",
+    "loans": "borrower_id string, book_id bigint, borrow_date date, due_date date",
+    "departures": "route bigint, start_secs int",
+    "stops": "stop_name string, offset_secs int, route bigint",
 }
 
 # Loaded campus tables, in an order where every parent precedes its children.
 STORED = {
-    "addresses": ddl("address_id bigint, address_1 string, address_2 string, county string, "
-                     "city string, state string, country string, postal_code int"),
-    "departments": ddl("id bigint, name string, school string, head_id bigint"),
-    "levels": ddl("level bigint, designation string, salary int"),
-    "rooms": ddl("room_id bigint, building_name string, capacity int"),
-    "books": ddl("book_id bigint, title string, author string, section string, cost int"),
-    "credit_fees": ddl("credits int, fee int"),
-    "users": ddl("netid string, first_name string, last_name string, email string, "
-                 "address_id bigint, phone string, dob date, category string"),
-    "concentrations": ddl("id bigint, name string, department_id bigint, school string"),
-    "students": ddl("id bigint, netid string, gpa decimal(3,2), degree string, major_id bigint, "
-                    "minor_id bigint, current_year int, completion_year int, credit_hours int"),
-    "appointments": ddl("id bigint, netid string, role string, degree string, "
-                        "department_id bigint, level_num bigint, office int"),
-    "courses": ddl(f"course_id {COURSE_ID}, name string, faculty_id string, term string, "
-                   f"modality string, credits int, room_id bigint, prerequisite_id {COURSE_ID}"),
-    "enrollments": ddl(f"student_id string, course_id {COURSE_ID}, score decimal(5,2)"),
-    "advisors": ddl("student_id string, faculty_id string"),
-    "parking": ddl("vehicle_num string, owner_id string"),
-    "publications": ddl("orcid bigint, author_id string, discipline string, journal string"),
-    "loans": ddl("borrower_id string, book_id bigint, borrow_date date, due_date date"),
-    "attendance": ddl(f"student_id string, course_id {COURSE_ID}, date date, status string"),
-    "assets": ddl("asset_id bigint, asset_group bigint, asset string, cost int, "
-                  "manufacturer string, vendor string"),
-    "asset_uses": ddl("asset_id bigint, owner_id string, out_time timestamp, in_time timestamp"),
-    "departures": ddl("route bigint, start_secs int"),
-    "stops": ddl("stop_name string, offset_secs int, route bigint"),
+    "addresses": ("address_id bigint, address_1 string, address_2 string, county string, "
+                  "city string, state string, country string, postal_code int"),
+    "departments": "id bigint, name string, school string, head_id bigint",
+    "levels": "level bigint, designation string, salary int",
+    "rooms": "room_id bigint, building_name string, capacity int",
+    "books": "book_id bigint, title string, author string, section string, cost int",
+    "credit_fees": "credits int, fee int",
+    "users": ("netid string, first_name string, last_name string, email string, "
+              "address_id bigint, phone string, dob date, category string"),
+    "concentrations": "id bigint, name string, department_id bigint, school string",
+    "students": ("id bigint, netid string, gpa decimal(3,2), degree string, major_id bigint, "
+                 "minor_id bigint, current_year int, completion_year int, credit_hours int"),
+    "appointments": ("id bigint, netid string, role string, degree string, "
+                     "department_id bigint, level_num bigint, office int"),
+    "courses": (f"course_id {COURSE_ID}, name string, faculty_id string, term string, "
+                f"modality string, credits int, room_id bigint, prerequisite_id {COURSE_ID}"),
+    "enrollments": f"student_id string, course_id {COURSE_ID}, score decimal(5,2)",
+    "advisors": "student_id string, faculty_id string",
+    "parking": "vehicle_num string, owner_id string",
+    "publications": "orcid bigint, author_id string, discipline string, journal string",
+    "loans": "borrower_id string, book_id bigint, borrow_date date, due_date date",
+    "attendance": f"student_id string, course_id {COURSE_ID}, date date, status string",
+    "assets": ("asset_id bigint, asset_group bigint, asset string, cost int, "
+               "manufacturer string, vendor string"),
+    "asset_uses": "asset_id bigint, owner_id string, out_time timestamp, in_time timestamp",
+    "departures": "route bigint, start_secs int",
+    "stops": "stop_name string, offset_secs int, route bigint",
 }
 
 # Declared links, child table and column to parent table and column.

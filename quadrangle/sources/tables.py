@@ -18,7 +18,3 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     columns and push filters down.
     """
     return spark.read.schema(RAW[name]).parquet(table_path(root, name))
-
-
-def read_many(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
-    return [read_raw(spark, root, name) for name in names]

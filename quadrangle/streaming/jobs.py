@@ -98,9 +98,9 @@ def user_check(out_root: str) -> BatchCheck:
 def daily_counts_stream(stream: DataFrame, out_root: str, checkpoint: str) -> StreamingQuery:
     """Running present and absent counts per (course, day), late marks included.
 
-    The aggregation state lives in the checkpoint. Each micro-batch writes the
-    groups it changed (update mode) under its batch id; the current table is the
-    latest version of each group (``current_daily_counts``).
+    The aggregation state lives in the checkpoint. Each micro-batch writes all current
+    counts, a row per course and day, in turn to one of two slots, so that readers always
+    find a whole table (``current_daily_counts``) and older ones don't pile up.
     """
     marks = stream.filter(F.col("status").isin("P", "A"))
     counts = marks.groupBy("course_id", "date").agg(
@@ -108,23 +108,22 @@ def daily_counts_stream(stream: DataFrame, out_root: str, checkpoint: str) -> St
         F.count(F.when(F.col("status") == "A", 1)).alias("absent"))
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_root}/updates/batch_id={batch_id}")
+        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").parquet(f"{out_root}/counts/slot={batch_id % 2}"))
 
-    query = (counts.writeStream.outputMode("update").foreachBatch(each)
+    query = (counts.writeStream.outputMode("complete").foreachBatch(each)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return query
 
 
 def current_daily_counts(spark: SparkSession, out_root: str) -> DataFrame:
-    """The latest written version of every (course, day); NULL keys are ordinary groups."""
-    updates = read_table(spark, f"{out_root}/updates",
-                         "course_id decimal(7,2), date date, present bigint, absent bigint, "
-                         "batch_id bigint")
-    latest = F.max(F.struct("batch_id", "present", "absent")).alias("_v")
-    return (updates.groupBy("course_id", "date").agg(latest)
-            .select("course_id", "date", F.col("_v.present").alias("present"),
-                    F.col("_v.absent").alias("absent")))
+    """The counts as of the last micro-batch; NULL keys are ordinary groups."""
+    slots = read_table(spark, f"{out_root}/counts",
+                       "course_id decimal(7,2), date date, present bigint, absent bigint, "
+                       "batch_id bigint")
+    latest = slots.agg(F.max("batch_id")).first()[0]
+    return slots.filter(F.col("batch_id") == F.lit(latest)).select("course_id", "date", "present", "absent")
 
 
 def watermarked_absences_stream(stream: DataFrame, out_root: str, checkpoint: str,

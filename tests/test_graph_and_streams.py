@@ -38,6 +38,18 @@ def test_closure_depth_and_cycles(spark):
     assert cycles == {1.0: (3, 1.0), 2.0: (3, 1.0), 3.0: (3, 1.0), 8.0: (1, 8.0)}
 
 
+def test_depth_and_cycles_without_links_or_without_ends(spark):
+    alone = _courses(spark, [("1", None)])
+    assert [r.depth for r in prerequisites.prerequisite_depth(alone).collect()] == [0]
+    assert prerequisites.prerequisite_cycles(alone).count() == 0
+    # two cycles, 1-2 and 3-4, with a way from the first to the second through 5
+    linked = _courses(spark, [("1", "2"), ("2", "1"), ("2", "5"), ("5", "3"), ("3", "4"), ("4", "3")])
+    assert {r.depth for r in prerequisites.prerequisite_depth(linked).collect()} == {None}
+    assert sorted((int(r.course_id), r.cycle_length, int(r.cycle_id))
+                  for r in prerequisites.prerequisite_cycles(linked).collect()) == [
+        (1, 2, 1), (2, 2, 1), (3, 2, 3), (4, 2, 3)]
+
+
 def _text(row) -> tuple:
     return tuple(str(v) for v in row)
 
