@@ -183,8 +183,14 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, language: str = "lang") -> DataFrame:
-    """``docs`` without the rows whose text is in no language that ``docs`` itself has labels for."""
+    """``docs`` without the rows whose text is in no language: those that are NULL or have no letter.
+
+    Languages are learned from the labels in ``docs`` itself. If those teach none, texts with
+    letters are in a language that nobody has named, and stay.
+    """
     model = train(docs.where(~held_out("doc_id")), language=language)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return with_language(docs, model).where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
 
 

@@ -11,8 +11,10 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from quadrangle.llm import archives, language_id, packing, sharding, token_store, word_tokens
 from quadrangle.llm.tokenizing import encode, tokenizer_file
 
@@ -139,6 +141,22 @@ def test_languages_of_unseen_texts(spark, small, no_docs):
     assert language_id.keep_identified(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("labelled", [False, True])
+def test_texts_stay_when_no_language_is_learned(spark, odd_docs, odd_texts, labelled):
+    """Also when only held-out rows have a label."""
+    lang = F.when(language_id.held_out("doc_id"), "en") if labelled else F.lit(None).cast("string")
+    kept = language_id.keep_identified(odd_docs.withColumn("lang", lang))
+    assert kept.columns == odd_docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == [i for i, t in odd_texts if any(map(str.isalpha, t or ""))]
+
+
+def test_pipeline_packs_texts_without_labels(spark, odd_docs, odd_texts, tmp_path):
+    odd_docs.write.parquet(str(tmp_path / "documents.parquet"))
+    packed = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert {i for i, t in odd_texts if t in ("one", "one two", "é è 中文 ²3", "x" * 30_000)} <= packed
+    assert packed <= {i for i, t in odd_texts if any(map(str.isalpha, t or ""))}
+
+
 def test_automaton_counts_longest_matches():
     rng = np.random.default_rng(8)
     sample, text = rng.integers(0, 4, 300).astype(np.uint8), rng.integers(0, 5, 2500).astype(np.uint8)
