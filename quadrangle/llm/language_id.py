@@ -93,10 +93,12 @@ def train(docs: DataFrame, text: str = "text", language: str = "lang") -> Langua
     """
     rows = docs.where(F.col(language).isNotNull() & (F.length(text) > 0)).select(
         F.col(language).alias("language"), F.col(text).alias("text"), F.xxhash64(text).alias("order"))
-    counts = {r["language"]: r["n"] for r in rows.groupBy("language").agg(F.count(F.lit(1)).alias("n")).collect()}
+    # copies of a text are one text, however many there are
+    counts = {r["language"]: r["count"] for r in
+              rows.select("language", "order").distinct().groupBy("language").count().collect()}
     if not counts:
         return LanguageModel([], np.zeros(0x110000, np.uint8), np.zeros((0, 1), np.int32), np.zeros(0))
-    # hashes are even, so a share of their range is a share of a language's rows
+    # hashes are even, so a share of their range is a share of a language's texts
     share = F.create_map(*[F.lit(v) for k, n in counts.items() for v in (k, min(1.0, 2 * SAMPLE_DOCS / n))])
     sample = (rows.where(F.expr("(order / 18446744073709551616D) + 0.5D") <= share[F.col("language")])
               .select("language", F.substring("text", 1, SAMPLE_CHARS).alias("text"), "order")

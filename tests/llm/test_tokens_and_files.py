@@ -157,6 +157,16 @@ def test_pipeline_packs_texts_without_labels(spark, odd_docs, odd_texts, tmp_pat
     assert packed <= {i for i, t in odd_texts if any(map(str.isalpha, t or ""))}
 
 
+def test_copies_leave_the_sample_as_it_is(spark):
+    rng = random.Random(6)
+    texts = [(k, " ".join("".join(rng.choices(letters, k=4)) for _ in range(30)))
+             for k, letters in (("x", "abcde"), ("y", "defgh")) for _ in range(20)]
+    one, copied = (language_id.train(spark.createDataFrame(texts + texts[:1] * n, "lang string, text string"))
+                   for n in (0, 20_000))
+    assert copied.languages == one.languages == ["x", "y"]
+    assert copied.sizes.tolist() == one.sizes.tolist() and (copied.steps == one.steps).all()
+
+
 def test_automaton_counts_longest_matches():
     rng = np.random.default_rng(8)
     sample, text = rng.integers(0, 4, 300).astype(np.uint8), rng.integers(0, 5, 2500).astype(np.uint8)
