@@ -1,14 +1,12 @@
-"""Near-duplicate embeddings by sorted projection passes.
+"""Near-duplicate embeddings by comparing all vectors of a label, block by block.
 
-In each pass, vectors are ordered by the signs of their projections on random directions,
-taken as one number. Close vectors agree in most signs, so in some pass they lie near each
-other; each is compared with a bounded window of neighbours. Verified pairs of all passes
-are united. Inside each group so found, every link is then counted, in blocks.
+Vectors of one label often resemble each other, so no sketch or ordering tells which pairs can
+be left out; matrix products compare them all. A label is cut into blocks, and every pair of
+blocks is a task's worth. Only counts and one link per vector leave it.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,22 +19,9 @@ from quadrangle.llm.components import connected_components
 from quadrangle.session import staged
 
 SIMILARITY = 0.93
-WINDOW = 64
-#: The chance that a pair just similar enough shares no window in any pass.
-MISS = 1e-4
-BLOCK_ROWS = 2048
-SEED = 20240229
-
-
-def n_passes(n_rows: int, similarity: float = SIMILARITY) -> int:
-    """Passes needed for ``n_rows`` vectors that share a label.
-
-    A pair shares a window when it agrees in the signs that leave about ``WINDOW`` vectors;
-    one sign agrees with probability 1 - angle / pi.
-    """
-    signs = max(1.0, math.log2(max(2, n_rows) / (WINDOW / 2)))
-    together = (1 - math.acos(similarity) / math.pi) ** signs
-    return math.ceil(math.log(MISS) / math.log(1 - together))
+BLOCK_ROWS = 4096
+#: Rows of a block that are compared at once.
+SLICE_ROWS = 512
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -72,77 +57,38 @@ def comparable_vectors(vectors: DataFrame) -> DataFrame:
     return staged(rows.mapInArrow(packed, "row bigint, vec_id bigint, space bigint, vector binary"), "vectors")
 
 
-def neighbour_links(rows: DataFrame, passes: int, similarity: float = SIMILARITY,
-                    window: int = WINDOW) -> DataFrame:
-    """Verified pairs (``a``, ``b``) of rows that lie within ``window`` of each other in some pass.
+def block_links(rows: DataFrame, similarity: float, block_rows: int) -> DataFrame:
+    """``row``, ``n`` and ``first`` for every row that links with others in a pair of blocks.
 
-    Pairs that the pass has already connected through rows between them are left out. A pair
-    on two sides of a partition border is left to the other passes.
-    """
-    def projected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            unit = _matrix(batch.column(2))
-            for k in range(passes):
-                # row by row, so that padding to a longer batch leaves the directions as they are
-                signs = np.random.default_rng([SEED, k]).standard_normal((unit.shape[1], 63))
-                code = (unit @ signs > 0) @ (1 << np.arange(62, -1, -1, dtype=np.int64))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(code), k, np.int32)), batch.column(1), pa.array(code), batch.column(0),
-                     batch.column(2)], names=["pass", "space", "code", "row", "vector"])
-
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            table = pa.concat_tables([held, table]) if held is not None else table
-            n_old = held.num_rows if held is not None else 0
-            held = table.slice(max(0, table.num_rows - window))
-            unit = _matrix(table.column("vector"))
-            own, row = table.column("space").to_numpy() ^ table.column("pass").to_numpy(), table.column("row").to_numpy()
-            pairs, run = [], None
-            for step in range(1, min(window, len(row) - 1) + 1):
-                linked = (own[step:] == own[:-step]) & (
-                    np.einsum("ij,ij->i", unit[step:], unit[:-step]) >= similarity)
-                if run is None:
-                    run = np.append(0, np.cumsum(~linked))
-                else:
-                    linked &= run[step:] != run[:-step]
-                at = np.flatnonzero(linked)
-                at = at[at + step >= n_old]
-                pairs.append((row[at], row[at + step]))
-            if pairs:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*pairs)],
-                                                 names=["a", "b"])
-
-    keys = ["pass", "space", "code", "row"]
-    return (rows.where("space IS NOT NULL").select("row", "space", "vector")
-            .mapInArrow(projected, "pass int, space bigint, code bigint, row bigint, vector binary")
-            .repartitionByRange(*keys).sortWithinPartitions(*keys)
-            .mapInArrow(compared, "a bigint, b bigint"))
-
-
-def count_links(rows: DataFrame, groups: DataFrame, similarity: float = SIMILARITY,
-                block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """``row`` and ``n_links``: how many other rows of its group each row links with.
-
-    A group is cut into blocks, and every pair of blocks is a task's worth; only counts leave it.
+    ``n`` is how many it links with there, and ``first`` a row that these links lead to, the
+    same one for all rows that they connect.
     """
-    def counts(group: pd.DataFrame) -> pd.DataFrame:
-        unit, asks = _matrix(pa.array(group["vector"], pa.binary())), group["asks"].to_numpy()
-        left, right = group["row"].to_numpy()[asks], group["row"].to_numpy()[~asks]
-        linked = unit[asks] @ unit[~asks].T >= similarity
-        return pd.DataFrame({"row": left, "n": (linked & (left[:, None] != right)).sum(1)})
-
-    blocks = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias("n_blocks"))
-    members = (rows.select("row", "vector").join(groups.withColumnRenamed("node", "row"), "row")
-               .join(blocks, "component").withColumn("own", F.expr("CAST(pmod(xxhash64(row), n_blocks) AS INT)"))
+    def compared(group: pd.DataFrame) -> pd.DataFrame:
+        unit, row, own = _matrix(pa.array(group["vector"], pa.binary())), group["row"].to_numpy(), group["own"].to_numpy()
+        i, j = group["i"].iloc[0], group["j"].iloc[0]
+        left, right = np.flatnonzero(own == i), np.flatnonzero(own == j)
+        others, n, first = unit[right].T, np.zeros(len(row), np.int64), np.arange(len(row))
+        for start in range(0, len(left), SLICE_ROWS):
+            asks = left[start:start + SLICE_ROWS]
+            linked = (unit[asks] @ others >= similarity) & (asks[:, None] != right)
+            n[asks] += linked.sum(1)
+            if i != j:
+                n[right] += linked.sum(0)
+            for k in np.flatnonzero(linked.any(1)):
+                joined = first[np.append(right[linked[k]], asks[k])]
+                if (joined != joined[0]).any():
+                    first[np.isin(first, joined)] = joined.min()
+        found = n > 0
+        return pd.DataFrame({"row": row[found], "n": n[found], "first": row[first[found]]})
+
+    valid = rows.where("space IS NOT NULL")
+    blocks = valid.groupBy("space").agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias("n_blocks"))
+    members = (valid.select("space", "row", "vector").join(blocks, "space")
+               .withColumn("own", F.expr("CAST(pmod(xxhash64(row), n_blocks) AS INT)"))
                .withColumn("other", F.explode(F.expr("sequence(0, n_blocks - 1)"))))
-    sides = (members.select("component", F.col("own").alias("i"), F.col("other").alias("j"), "row", "vector",
-                            F.lit(True).alias("asks"))
-             .unionByName(members.select("component", F.col("other").alias("i"), F.col("own").alias("j"), "row",
-                                         "vector", F.lit(False).alias("asks"))))
-    return (sides.groupBy("component", "i", "j").applyInPandas(counts, "row bigint, n bigint")
-            .groupBy("row").agg(F.sum("n").alias("n_links")))
+    return (members.select("space", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+                           "own", "row", "vector")
+            .groupBy("space", "i", "j").applyInPandas(compared, "row bigint, n bigint, first bigint"))
 
 
 def embedding_groups(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -156,12 +102,12 @@ def embedding_groups(vectors: DataFrame, similarity: float = SIMILARITY) -> Data
     are ignored.
     """
     rows = comparable_vectors(vectors)
-    largest = rows.where("space IS NOT NULL").groupBy("space").count().agg(F.max("count")).first()[0] or 1
-    groups = connected_components(neighbour_links(rows, n_passes(largest, similarity), similarity))
+    links = staged(block_links(rows, similarity, BLOCK_ROWS), "links")
+    groups = connected_components(links.select("row", "first"))
     smallest = (groups.join(rows.select(F.col("row").alias("node"), "vec_id"), "node")
                 .groupBy("component").agg(F.min("vec_id").alias("component_id")))
     found = (groups.join(smallest, "component").select(F.col("node").alias("row"), "component_id")
-             .join(count_links(rows, groups, similarity), "row"))
+             .join(links.groupBy("row").agg(F.sum("n").alias("n_links")), "row"))
     component = F.coalesce("component_id", "vec_id")
     return rows.join(found, "row", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),

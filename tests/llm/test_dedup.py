@@ -123,3 +123,33 @@ def test_embedding_groups(spark, monkeypatch, block):
     assert sum(w[1] for w in want) > 200
     assert rows(embedding_dedup.embedding_groups(table)) == sorted(want, key=str)
     assert embedding_dedup.embedding_groups(table.limit(0)).count() == 0
+
+
+def test_lone_pairs_among_similar_vectors(spark):
+    """All vectors resemble each other, and a few pairs just enough to link."""
+    rng = np.random.default_rng(7)
+
+    def unit(v):
+        return v / np.linalg.norm(v, axis=1, keepdims=True)
+    ones = unit(rng.normal(0, 1, (5000, 64)) + 1.9)
+    near = unit(ones[:300] + 0.36 * unit(rng.normal(0, 1, (300, 64))))
+    vectors = np.concatenate([ones, near]).astype("f4")
+    own = unit(vectors.astype(float))
+    linked = own @ own.T >= 0.93
+    n_links = linked.sum(1) - 1
+    assert 100 < n_links.sum() < 2000 and np.median(own @ own[0]) > 0.7
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)],
+                                  "vec_id bigint, embedding array<float>, label int")
+    got = embedding_dedup.embedding_groups(table).orderBy("vec_id").toPandas()
+    assert got.n_links.tolist() == n_links.tolist()
+    assert got.component_id.tolist() == smallest_reachable_of(linked)
+
+
+def smallest_reachable_of(linked):
+    """The smallest position that chains of links lead to, for a symmetric matrix of links."""
+    found = np.arange(len(linked))
+    while True:
+        now = np.where(linked, found, len(found)).min(1)
+        if (now == found).all():
+            return found.tolist()
+        found = now
