@@ -131,6 +131,17 @@ def test_shards_fit(spark, odd_docs, odd_texts, no_docs):
     assert written.count() == len(odd_texts)
 
 
+def test_written_shards_hold_every_row_once(spark, odd_docs, odd_texts, no_docs):
+    """Also rows that repeat an id, and within the limit."""
+    docs = odd_docs.unionByName(odd_docs).unionByName(odd_docs)
+    for limit in (9_000, 1 << 30):
+        written = sharding.read_shards(spark, sharding.write_shards(docs, shard_bytes=limit), docs.schema)
+        assert sorted(map(tuple, written.drop("shard").collect()), key=str) == sorted(map(tuple, docs.collect()), key=str)
+        for shard, own in written.toPandas().groupby("shard"):
+            assert sum(len((t or "").encode()) for t in own.text) <= limit or (len(own) == 1 and shard[0] == "+")
+    assert sharding.read_shards(spark, sharding.write_shards(no_docs), no_docs.schema).count() == 0
+
+
 def test_languages_of_unseen_texts(spark, small, no_docs):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     model = language_id.train(docs.where(~language_id.held_out("doc_id")))
