@@ -3,12 +3,23 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import math
+import os
 from decimal import Decimal
 
+import duckdb
 import pandas as pd
 
 
+def duck_views(folder: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for path in glob.glob(os.path.join(folder, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path}'")
+    return con
+
+
 def _value(x):
     if x is None:
         return None

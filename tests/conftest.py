@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import glob
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from quadrangle.session import build_session, ensure_checkpoint_dir
@@ -32,11 +30,3 @@ def small() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return data_dir("odd")
-
-
-def duck_views(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for path in glob.glob(os.path.join(folder, "*.parquet")):
-        name = os.path.basename(path)[: -len(".parquet")]
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path}'")
-    return con

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from compare import rows, same_rows
-from conftest import duck_views
+from compare import duck_views, rows, same_rows
 from quadrangle.plans import (admin, attendance, audits, catalog, ingest, lending, prerequisites,
                               reports, transit)
 
