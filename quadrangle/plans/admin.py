@@ -16,6 +16,7 @@ from quadrangle.plans.ingest import (IngestError, RawTables, accepted_path, chec
                                      with_load_rules)
 from quadrangle.plans.jobs import write_snapshot
 from quadrangle.session import work_dir
+from quadrangle.sources.appends import all_or_none, table_location
 from quadrangle.sources.catalog import (insert_rows, setup_campus_database, table_counts,
                                        teardown_campus_database)
 from quadrangle.sources.schemas import STORED
@@ -145,9 +146,9 @@ def append_campus_batch(spark: SparkSession, users: DataFrame, attendance: DataF
     """Check new people, marks and loans against the live tables of ``namespace`` and append what passes.
 
     People come first, so that those just accepted can borrow. Everything is checked and written
-    aside before the first append, so a failed check leaves the live tables unchanged; each append
-    then copies checked rows by column position, and adds all of them or none. Rejected rows stay in
-    the batch's quarantine with their reasons. Returns for each table ``rows_before``,
+    aside before the first append, so a failed check leaves the live tables unchanged. The appends
+    copy checked rows by column position; if one fails, those before it are undone. Rejected rows stay
+    in the batch's quarantine with their reasons. Returns for each table ``rows_before``,
     ``batch_rows``, ``rejected_rows`` and ``rows_after``, read back from the catalog.
     """
     tables, run = ["users", "attendance", "loans"], new_load(spark, as_of)
@@ -162,8 +163,9 @@ def append_campus_batch(spark: SparkSession, users: DataFrame, attendance: DataF
     stage("attendance", check_attendance(attendance, live("enrollments")))
     stage("loans", check_loans(loans, live("users").unionByName(run.table(spark, "users")), run.as_of))
     before = {r["table_name"]: r["n_rows"] for r in table_counts(spark, namespace, tables).collect()}
-    for table in tables:
-        insert_rows(run.table(spark, table), namespace, table, by_name=False)
+    with all_or_none(spark, [table_location(spark, f"{namespace}.{t}") for t in tables]):
+        for table in tables:
+            insert_rows(run.table(spark, table), namespace, table, by_name=False)
     batch = spark.createDataFrame(
         [(t, before[t], run.stats[t]["n_read"], run.stats[t]["n_rejected"]) for t in tables],
         "table_name string, rows_before bigint, batch_rows bigint, rejected_rows bigint")

@@ -92,22 +92,28 @@ def password_too_short(password: str = "password", min_bytes: int = MIN_PASSWORD
     return F.col(password).isNotNull() & (F.octet_length(F.col(password)) < min_bytes)
 
 
-def check_users(batch: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """Users rules: lengths, e-mail domain, password length, required columns, key."""
-    spark = batch.sparkSession
-    rows = batch.withColumn("netid", F.lower("netid")).withColumn("category", F.upper("category"))
-    rows = flag_repeated_keys(rows, "netid", "_dup")
-    rows = flag_known(rows, "netid", _keys(existing, "netid", spark), "_exists")
-    reason = first_reason([
+def normalized_users(batch: DataFrame) -> DataFrame:
+    return batch.withColumn("netid", F.lower("netid")).withColumn("category", F.upper("category"))
+
+
+def user_rules() -> list[tuple[str, F.Column]]:
+    """The users rules that need no other row: lengths, e-mail domain, password, required columns, a key."""
+    return [
         ("too_long", too_long(USER_LIMITS)),
         ("bad_email_domain", email_lacks_domain()),
         ("short_password", password_too_short()),
         ("null_required", any_null(["password", "first_name", "last_name", "email", "dob",
                                     "category"])),
         ("null_key", F.col("netid").isNull()),
-        ("duplicate_key", F.col("_dup")),
-        ("existing_key", F.col("_exists")),
-    ])
+    ]
+
+
+def check_users(batch: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """``user_rules``, then a key that no other row of the batch and no existing person has."""
+    spark = batch.sparkSession
+    rows = flag_repeated_keys(normalized_users(batch), "netid", "_dup")
+    rows = flag_known(rows, "netid", _keys(existing, "netid", spark), "_exists")
+    reason = first_reason([*user_rules(), ("duplicate_key", F.col("_dup")), ("existing_key", F.col("_exists"))])
     return rows.select(*USER_COLUMNS, reason.alias(REASON))
 
 
@@ -285,7 +291,8 @@ def check_bus_schedule(departures: DataFrame, stops: DataFrame) -> DataFrame:
 
 # --- writing -------------------------------------------------------------------------
 
-def _stored(df: DataFrame, table: str) -> DataFrame:
+def stored_columns(df: DataFrame, table: str) -> DataFrame:
+    """The columns that ``table`` stores, in its types and order."""
     cols = [f.strip().split(" ", 1) for f in STORED[table].split(", ")]
     return df.select(*[F.col(name).cast(dtype).alias(name) for name, dtype in cols])
 
@@ -319,7 +326,7 @@ def load(checked: DataFrame, table: str, table_root: str, on_error: str = "quara
                              F.count(F.col(REASON)).alias("bad")).first()
         if counts["bad"]:
             raise IngestError(table, counts["bad"], counts["n"])
-        accepted = _stored(checked, table)
+        accepted = stored_columns(checked, table)
         if batch_id is None:
             accepted.write.mode("append").parquet(accepted_path(table_root))
         else:
@@ -402,31 +409,33 @@ LOAD_ORDER = ["users", "students", "appointments", "courses", "enrollments", "at
 RawTables = str | Callable[[str], DataFrame]
 
 
+def check_table(spark: SparkSession, raw: Callable[[str], DataFrame], run: CampusLoad, table: str) -> DataFrame:
+    """The rows that ``raw`` gives for ``table``, checked against the tables already loaded in ``run``."""
+    if table == "users":
+        return check_users(raw("users"), run.existing(spark, "users"))
+    if table == "students":
+        return check_students(raw("students"), run.table(spark, "users"), run.existing(spark, "students"))
+    if table == "appointments":
+        return check_appointments(raw("appointments"), run.table(spark, "users"), raw("departments"), raw("levels"),
+                                  run.existing(spark, "appointments"))
+    if table == "courses":
+        faculty = run.table(spark, "appointments").filter(F.col("role") == "FACULTY")
+        return check_courses(raw("courses"), faculty, run.existing(spark, "courses"))
+    if table == "enrollments":
+        return check_enrollments(raw("enrollments"), run.table(spark, "students"), run.table(spark, "courses"))
+    if table == "attendance":
+        return check_attendance(raw("attendance"), run.table(spark, "enrollments"))
+    if table == "loans":
+        return check_loans(raw("loans"), run.table(spark, "users"), run.as_of)
+    raise ValueError(f"unknown table {table}")
+
+
 def load_step(spark: SparkSession, raw_tables: RawTables, run: CampusLoad, table: str) -> dict:
     """Validate and write one raw table against the tables already loaded in ``run``."""
     def raw(name: str) -> DataFrame:
         return raw_tables(name) if callable(raw_tables) else read_raw(spark, raw_tables, name)
 
-    if table == "users":
-        checked = check_users(raw("users"), run.existing(spark, "users"))
-    elif table == "students":
-        checked = check_students(raw("students"), run.table(spark, "users"),
-                                 run.existing(spark, "students"))
-    elif table == "appointments":
-        checked = check_appointments(raw("appointments"), run.table(spark, "users"),
-                                     raw("departments"), raw("levels"),
-                                     run.existing(spark, "appointments"))
-    elif table == "courses":
-        faculty = run.table(spark, "appointments").filter(F.col("role") == "FACULTY")
-        checked = check_courses(raw("courses"), faculty, run.existing(spark, "courses"))
-    elif table == "enrollments":
-        checked = check_enrollments(raw("enrollments"), run.table(spark, "students"),
-                                    run.table(spark, "courses"))
-    elif table == "attendance":
-        checked = check_attendance(raw("attendance"), run.table(spark, "enrollments"))
-    elif table == "loans":
-        checked = check_loans(raw("loans"), run.table(spark, "users"), run.as_of)
-    elif table == "bus":
+    if table == "bus":
         checked = check_bus_schedule(raw("departures"), raw("stops"))
         stats = {}
         for source in ("departures", "stops"):
@@ -435,9 +444,7 @@ def load_step(spark: SparkSession, raw_tables: RawTables, run: CampusLoad, table
                                  run.batch_id)
         run.stats.update(stats)
         return stats
-    else:
-        raise ValueError(f"unknown table {table}")
-    stats = load(checked, table, run.table_root(table), run.on_error, run.batch_id)
+    stats = load(check_table(spark, raw, run, table), table, run.table_root(table), run.on_error, run.batch_id)
     run.stats[table] = stats
     return stats
 

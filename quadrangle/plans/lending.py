@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quadrangle.operators.intervals import overlapping_pairs
 from quadrangle.sources.tables import read_raw
 
 # Loan period in days by borrower category; any other category, an unknown
@@ -164,3 +165,31 @@ WHERE coalesce(r.returned_on, DATE '2025-12-19') > l.due_date
 
 def run_late_loans(spark: SparkSession, root: str) -> DataFrame:
     return late_loans(*(read_raw(spark, root, t) for t in ("loans", "users", "book_returns")))
+
+
+def overlapping_asset_checkouts(asset_uses: DataFrame) -> DataFrame:
+    """Every two checkouts of one asset that share a moment, the earlier one first.
+
+    Repeated rows are one checkout. Those without asset or start, and those that end no later than
+    they start, are ignored; a checkout without return lasts without end.
+    """
+    uses = asset_uses.filter("asset_id IS NOT NULL AND out_time IS NOT NULL AND coalesce(in_time > out_time, TRUE)")
+    pairs = overlapping_pairs(uses.distinct(), "asset_id", "out_time", "in_time",
+                              lambda use: F.struct(use["in_time"].isNull(), use["in_time"], use["owner_id"]))
+    return pairs.select("a.asset_id", *[F.col(f"{side}.{column}").alias(f"{name}_{short}") for side, name in
+                                        (("a", "first"), ("b", "second")) for column, short in
+                                        (("owner_id", "owner"), ("out_time", "out"), ("in_time", "in"))])
+
+
+def run_overlapping_asset_checkouts(spark: SparkSession, root: str) -> DataFrame:
+    return overlapping_asset_checkouts(read_raw(spark, root, "asset_uses"))
+
+
+OVERLAPPING_ASSET_CHECKOUTS_SQL = """
+WITH u AS (SELECT *, row_number() OVER (ORDER BY out_time, in_time NULLS LAST, owner_id NULLS FIRST) AS place
+           FROM (SELECT DISTINCT asset_id, owner_id, out_time, in_time FROM asset_uses) d
+           WHERE asset_id IS NOT NULL AND out_time IS NOT NULL AND (in_time IS NULL OR in_time > out_time))
+SELECT a.asset_id, a.owner_id AS first_owner, a.out_time AS first_out, a.in_time AS first_in,
+       b.owner_id AS second_owner, b.out_time AS second_out, b.in_time AS second_in
+FROM u a JOIN u b ON a.asset_id = b.asset_id AND a.place < b.place AND (a.in_time IS NULL OR b.out_time < a.in_time)
+"""

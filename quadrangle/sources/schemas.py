@@ -12,6 +12,9 @@ COURSE_ID = "decimal(7,2)"
 
 RAW = {
     "rooms": "room_id bigint, building_name string, capacity int",
+    "attendance_feed": (f"student_id string, course_id {COURSE_ID}, date date, status string, "
+                        "arrived_on date"),
+    "asset_uses": "asset_id bigint, owner_id string, out_time timestamp, in_time timestamp",
     "book_returns": "borrower_id string, book_id bigint, borrow_date date, return_date date",
     "users": ("netid string, password string, first_name string, last_name string, "
               "email string, address_id bigint, phone string, dob date, category string"),
@@ -76,6 +79,18 @@ FOREIGN_KEYS = [
     ("loans", "borrower_id", "users", "netid"),
 ]
 
+# Columns of the raw tables that name a person, beside users.netid.
+PERSON_REFERENCES = [
+    ("students", "netid"),
+    ("appointments", "netid"),
+    ("courses", "faculty_id"),
+    ("enrollments", "student_id"),
+    ("attendance", "student_id"),
+    ("loans", "borrower_id"),
+    ("book_returns", "borrower_id"),
+    ("asset_uses", "owner_id"),
+]
+
 # Declared single-column primary keys of the raw tables.
 PRIMARY_KEYS = {
     "users": "netid",

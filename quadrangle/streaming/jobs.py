@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quadrangle.operators.rules import REASON
-from quadrangle.plans.ingest import (check_attendance, check_loans, check_users, path_exists,
-                                     read_table)
+from quadrangle.plans.ingest import (check_attendance, check_loans, read_table)
 from quadrangle.session import checkpointed
 from quadrangle.sources.schemas import RAW
 
@@ -27,10 +26,14 @@ BatchCheck = Callable[[DataFrame, int], DataFrame]
 
 
 def file_stream(spark: SparkSession, folder: str, table: str,
-                files_per_batch: int = 1) -> DataFrame:
-    """A stream over Parquet files appended to ``folder``, with the table's raw schema."""
-    return (spark.readStream.schema(RAW[table]).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+                files_per_batch: int | None = 1) -> DataFrame:
+    """A stream over Parquet files appended to ``folder``, with the table's raw schema.
+
+    ``files_per_batch=None`` takes all files that are there as one micro-batch, as streams need
+    whose rows come in an order: Spark may read files of one delivery in any.
+    """
+    reader = spark.readStream.schema(RAW[table])
+    return (reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)).parquet(folder)
 
 
 def write_checked_batch(checked: DataFrame, out_root: str, batch_id: int) -> None:
@@ -77,24 +80,6 @@ def loan_check(users: Callable[[], DataFrame], as_of: dt.date) -> BatchCheck:
     return check
 
 
-def user_check(out_root: str) -> BatchCheck:
-    """Users rules where ``existing_key`` means accepted by an earlier micro-batch.
-
-    Only batches with a smaller id count as earlier, so a replayed batch is
-    checked against the same accepted netids as its first run.
-    """
-    def check(batch: DataFrame, batch_id: int) -> DataFrame:
-        spark = batch.sparkSession
-        folder = f"{out_root}/accepted"
-        if path_exists(spark, folder):
-            earlier = (spark.read.parquet(folder).filter(F.col("batch_id") < batch_id)
-                       .select("netid"))
-        else:
-            earlier = spark.createDataFrame([], "netid string")
-        return check_users(batch, earlier)
-    return check
-
-
 def daily_counts_stream(stream: DataFrame, out_root: str, checkpoint: str) -> StreamingQuery:
     """Running present and absent counts per (course, day), late marks included.
 
@@ -126,21 +111,24 @@ def current_daily_counts(spark: SparkSession, out_root: str) -> DataFrame:
     return slots.filter(F.col("batch_id") == F.lit(latest)).select("course_id", "date", "present", "absent")
 
 
-def watermarked_absences_stream(stream: DataFrame, out_root: str, checkpoint: str,
+def watermarked_absences_stream(feed: DataFrame, out_root: str, checkpoint: str,
                                 lateness_days: int = 14) -> StreamingQuery:
-    """Absent marks per (course, day) with bounded lateness.
-
-    The watermark trails the latest mark date seen by ``lateness_days``. A day
-    is written (append mode) when the watermark passes its end, and its state is
-    then released. Spark drops a mark as too late when its date is older than
-    the watermark of the previous micro-batch; a mark only slightly later than
-    that still counts, in a row of its own, which ``closed_day_absences`` adds
-    to its day.
+    """Absent students per (course, day), from marks in the order in which they arrive.
+
+    ``feed`` has a day of delivery, ``arrived_on``, which never falls from one micro-batch to the
+    next. A mark counts if it arrives no more than ``lateness_days`` after its session, and not
+    before it. That depends on the mark alone, and the watermark trails the latest session by as
+    many days, so Spark drops no mark that counts, and the result is the same however the feed is
+    cut into micro-batches. A student's repeated marks of one session count once; they are
+    remembered until the watermark passes. A day is written once, when that happens.
     """
-    marks = (stream.filter((F.col("status") == "A") & F.col("date").isNotNull())
-             .withColumn("event_time", F.col("date").cast("timestamp")))
-    counts = (marks.withWatermark("event_time", f"{lateness_days} days")
-              .groupBy("course_id", F.window("event_time", "1 day").alias("day"))
+    late = F.date_diff("arrived_on", "date")
+    marks = (feed.filter(late.between(0, lateness_days) & (F.upper("status") == "A"))
+             .filter(F.col("student_id").isNotNull() & F.col("course_id").isNotNull())
+             .select(F.lower("student_id").alias("student_id"), "course_id", F.col("date").cast("timestamp").alias("session"))
+             .withWatermark("session", f"{lateness_days} days"))
+    counts = (marks.dropDuplicates(["student_id", "course_id", "session"])
+              .groupBy("course_id", F.window("session", "1 day").alias("day"))
               .agg(F.count(F.lit(1)).alias("absent"))
               .select("course_id", F.col("day.start").cast("date").alias("date"), "absent"))
     query = (counts.writeStream.outputMode("append").format("parquet")
@@ -151,7 +139,5 @@ def watermarked_absences_stream(stream: DataFrame, out_root: str, checkpoint: st
 
 
 def closed_day_absences(spark: SparkSession, out_root: str) -> DataFrame:
-    """Absences per closed (course, day), adding up rows a day received more than once."""
-    rows = read_table(spark, f"{out_root}/closed_days",
-                      "course_id decimal(7,2), date date, absent bigint")
-    return rows.groupBy("course_id", "date").agg(F.sum("absent").cast("bigint").alias("absent"))
+    """Absent students per course of every day that is closed."""
+    return read_table(spark, f"{out_root}/closed_days", "course_id decimal(7,2), date date, absent bigint")

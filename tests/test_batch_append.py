@@ -60,3 +60,29 @@ def test_failed_load_keeps_the_published_tables(spark, small, namespace):
     with pytest.raises(IngestError):
         admin.publish_campus_load(spark, tables, namespace, work_dir(spark, "campus-db"))
     assert [tuple(r) for r in spark.table(f"{namespace}.credit_fees").collect()] == [(3, 900)]
+
+
+def test_failed_append_is_undone_in_all_tables(spark, namespace, monkeypatch):
+    """The third append fails after writing; the tables are then as they were."""
+    catalog.insert_rows(spark.createDataFrame([_person("old0001")], RAW["users"]).drop("password"), namespace, "users")
+    catalog.insert_rows(spark.createDataFrame([("old0001", COURSE)], "student_id string, course_id decimal(7,2)"),
+                        namespace, "enrollments")
+    insert, done = catalog.insert_rows, []
+
+    def third_fails(rows, *target, **options):
+        insert(rows, *target, **options)
+        done.append(target)
+        if len(done) == 3:
+            raise OSError("disk full")
+
+    monkeypatch.setattr(admin, "insert_rows", third_fails)
+    users = spark.createDataFrame([_person("new0001")], RAW["users"])
+    marks = spark.createDataFrame([("old0001", COURSE, DAY, "P")], RAW["attendance"])
+    loans = spark.createDataFrame([("new0001", 5, None, None)], RAW["loans"])
+    with pytest.raises(OSError):
+        admin.append_campus_batch(spark, users, marks, loans, namespace, DAY)
+    assert {r["table_name"]: r["n_rows"] for r in catalog.table_counts(
+        spark, namespace, ["users", "attendance", "loans"]).collect()} == {"users": 1, "attendance": 0, "loans": 0}
+    monkeypatch.undo()
+    admin.append_campus_batch(spark, users, marks, loans, namespace, DAY)
+    assert spark.table(f"{namespace}.users").count() == 2

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quadrangle.operators.merge import latest_per_key, upsert
 from quadrangle.plans import ingest, prerequisites
 from quadrangle.streaming import jobs as streams
+from quadrangle.streaming import keyed
 
 C = "course_id decimal(7,2), prerequisite_id decimal(7,2)"
 
@@ -98,8 +99,7 @@ def test_user_stream_keeps_netids_unique_across_batches(spark, tmp_path):
     landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
     for i, rows in enumerate(batches):
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{landing}/part={i}")
-        streams.run_ingest_stream(streams.file_stream(spark, landing, "users"),
-                                  streams.user_check(out), out, ck)
+        keyed.unique_people_stream(streams.file_stream(spark, landing, "users"), out, ck)
     got = sorted((r.netid, r.reject_reason or "") for r in streams.ingest_output(
         spark, out, schema.replace("password string, ", "")).collect())
     assert got == [("abc0001", ""), ("abc0001", "existing_key"), ("abc0002", ""),
@@ -120,24 +120,3 @@ def test_daily_counts_stream_counts_late_marks_once(spark, tmp_path):
                  for r in streams.current_daily_counts(spark, out).collect())
     assert got == [("1.00", "2024-03-01", 2, 1), ("1.00", "2024-05-01", 1, 0),
                    ("None", "None", 1, 0)]
-
-
-def test_watermark_drops_marks_later_than_the_bound(spark, tmp_path):
-    schema = "student_id string, course_id decimal(7,2), date date, status string"
-    c = Decimal("1.00")
-    parts = [[("s", c, dt.date(2024, 3, 1), "A"), ("s", c, dt.date(2024, 3, 2), "A")],
-             [("s", c, dt.date(2024, 4, 30), "A")],
-             [("s", c, dt.date(2024, 3, 3), "A"), ("s", c, dt.date(2024, 4, 29), "A"),
-              ("s", c, dt.date(2024, 3, 1), "A")],
-             [("s", c, dt.date(2024, 6, 30), "A"), ("s", c, dt.date(2024, 3, 5), "A")]]
-    landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
-    for i, rows in enumerate(parts):
-        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{landing}/part={i}")
-    streams.watermarked_absences_stream(streams.file_stream(spark, landing, "attendance"), out,
-                                        ck, lateness_days=14)
-    got = sorted((str(r.date), r.absent) for r in streams.closed_day_absences(spark, out).collect())
-    # The third batch still filters late marks with the first batch's watermark, so its
-    # March marks count; the fourth filters with April 16, so March 5 is dropped.
-    # June 30 is not closed yet.
-    assert got == [("2024-03-01", 2), ("2024-03-02", 1), ("2024-03-03", 1), ("2024-04-29", 1),
-                   ("2024-04-30", 1)]

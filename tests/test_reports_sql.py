@@ -5,10 +5,11 @@ from __future__ import annotations
 import pytest
 
 from compare import duck_views, rows, same_rows
-from quadrangle.plans import (admin, attendance, audits, catalog, ingest, lending, prerequisites,
+from quadrangle.plans import (admin, attendance, audits, catalog, identities, ingest, lending, prerequisites,
                               reports, transit)
 
-MODULES = [reports, attendance, catalog, transit, lending, audits, prerequisites, admin, ingest]
+MODULES = [reports, attendance, catalog, transit, lending, audits, prerequisites, admin, ingest,
+           identities]
 
 CASES = sorted(
     (module.__name__.rsplit(".", 1)[1], name[: -len("_SQL")].lower())
