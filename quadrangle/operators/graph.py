@@ -17,7 +17,7 @@ import itertools
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from quadrangle.session import work_dir
+from quadrangle.session import discard, work_dir
 
 
 def prerequisite_edges(courses: DataFrame) -> DataFrame:
@@ -96,3 +96,32 @@ def longest_chain(edges: DataFrame, nodes: DataFrame) -> DataFrame:
         F.when(F.count("steps") == F.count(F.lit(1)), F.max("steps")).alias("_depth"))
     return (nodes.join(longest, nodes.course_id == longest.src, "left")
             .select("course_id", F.when(F.col("src").isNull(), 0).otherwise(F.col("_depth")).cast("int").alias("depth")))
+
+
+def gathered_sketches(edges: DataFrame, sketches: DataFrame) -> DataFrame:
+    """``sketches`` (``node`` and distinct-count sketches) joined with those of all nodes that lead to each.
+
+    An edge hands what its ``src`` has gathered to its ``dst``. No pairs are written: a sketch has
+    the same size however much it stands for, and joining one twice changes nothing, so cycles and
+    many paths are harmless. A round hands on only what the last one changed, and the rounds end
+    when no count grows, after as many as the longest path has edges. Edges that end at other nodes
+    lead nowhere.
+    """
+    spark, names = sketches.sparkSession, [c for c in sketches.columns if c != "node"]
+    size = sum((F.coalesce(F.hll_sketch_estimate(c), F.lit(0)) for c in names), F.lit(0)).alias("size")
+    kept = edges.join(sketches.select(F.col("node").alias("dst")), "dst", "left_semi")
+    old, path = None, work_dir(spark, "sketches")
+    state = sketches.select("*", size, F.lit(True).alias("grown"))
+    while True:
+        state.write.parquet(path)
+        state = spark.read.schema(state.schema).parquet(path)
+        if old:
+            discard(spark, old)
+        if not state.filter("grown").limit(1).count():
+            return state.select("node", *names)
+        sent = kept.join(state.filter("grown"), F.col("src") == F.col("node")).select(
+            F.col("dst").alias("node"), *names, F.lit(None).cast("bigint").alias("size"))
+        merged = state.select("node", *names, "size").unionByName(sent).groupBy("node").agg(
+            *[F.hll_union_agg(c).alias(c) for c in names], F.max("size").alias("before"))
+        state = merged.select("node", *names, size, "before").select("node", *names, "size", F.expr("size > before").alias("grown"))
+        old, path = path, work_dir(spark, "sketches")

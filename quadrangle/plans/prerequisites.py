@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrangle.operators.graph import closure, cycle_members, longest_chain, peeled, prerequisite_edges
+from quadrangle.operators.graph import (closure, cycle_members, gathered_sketches, longest_chain, peeled,
+                                        prerequisite_edges)
 from quadrangle.sources.tables import read_raw
 
 
@@ -86,3 +87,28 @@ def prerequisite_cycles(courses: DataFrame) -> DataFrame:
 
 def run_prerequisite_cycles(spark: SparkSession, root: str) -> DataFrame:
     return prerequisite_cycles(read_raw(spark, root, "courses"))
+
+
+#: Sketches of 2**14 registers are within 5 % of the true count at six standard deviations.
+SKETCH_BITS = 14
+
+
+def course_cancellation_impact(courses: DataFrame, enrollments: DataFrame) -> DataFrame:
+    """How many other courses and how many students are affected if a course is no longer taught.
+
+    Affected are the courses that need it, directly or through others, and the students enrolled in
+    it or in any of those. Both are estimates within 5 % (and exact for small numbers); a course never
+    counts as depending on itself, not even in a cycle.
+    """
+    ids = courses.filter(F.col("course_id").isNotNull()).select("course_id").distinct()
+    students = enrollments.filter(F.col("student_id").isNotNull()).groupBy("course_id").agg(
+        F.hll_sketch_agg("student_id", SKETCH_BITS).alias("students"))
+    itself = ids.groupBy("course_id").agg(F.hll_sketch_agg(F.col("course_id").cast("string"), SKETCH_BITS).alias("courses"))
+    sketches = itself.join(students, "course_id", "left").withColumnRenamed("course_id", "node")
+    gathered = gathered_sketches(prerequisite_edges(courses), sketches)
+    return gathered.select(F.col("node").alias("course_id"), (F.hll_sketch_estimate("courses") - 1).alias("n_courses"),
+                           F.coalesce(F.hll_sketch_estimate("students"), F.lit(0)).cast("bigint").alias("n_students"))
+
+
+def run_course_cancellation_impact(spark: SparkSession, root: str) -> DataFrame:
+    return course_cancellation_impact(read_raw(spark, root, "courses"), read_raw(spark, root, "enrollments"))
