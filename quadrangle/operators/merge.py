@@ -15,6 +15,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quadrangle.session import staged
+
 
 def latest_per_key(changes: DataFrame, keys: Sequence[str], order: str,
                    values: Sequence[str]) -> DataFrame:
@@ -76,3 +78,35 @@ def upsert(target: DataFrame, winners: DataFrame, keys: Sequence[str], values: S
 
     return (target.withColumn("_old", F.lit(True)).join(given, same, "full_outer")
             .select(*[merged(c) for c in target.columns]))
+
+
+#: Name of the column that holds a row's part in a table written by key.
+PART = "key_part"
+
+
+def _part(keys: Sequence[str], parts: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int").alias(PART)
+
+
+def write_by_key(rows: DataFrame, folder: str, keys: Sequence[str], parts: int = 256) -> None:
+    """Write a table in ``parts`` folders by hash of its keys, for ``update_written``."""
+    (rows.select("*", _part(keys, parts)).repartition(PART)
+     .write.mode("overwrite").partitionBy(PART).parquet(folder))
+
+
+def update_written(folder: str, winners: DataFrame, keys: Sequence[str], values: Sequence[str],
+                   parts: int = 256) -> list[int]:
+    """``update_by_key`` for a table of ``write_by_key``: only parts with a winner's key are read and written.
+
+    ``parts`` must be as given when the table was written. New parts replace the old ones when all
+    are complete; the files of all other parts stay as they are. Returns the parts written.
+    """
+    spark = winners.sparkSession
+    touched = sorted(r[0] for r in winners.select(_part(keys, parts)).distinct().collect())
+    if touched:
+        table = spark.read.parquet(folder)
+        rows = update_by_key(table.filter(F.col(PART).isin(touched)), winners, keys, values)
+        # written aside first: Spark doesn't replace files that the same plan reads
+        (staged(rows, "updated-parts").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(PART).parquet(folder))
+    return touched

@@ -14,6 +14,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # tables stored by student are joined on student and course without a shuffle
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # partitioned writes (accepted and rejected rows) keep both files open instead of sorting
     "spark.sql.maxConcurrentOutputFileWriters": "4",
 }

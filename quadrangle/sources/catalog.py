@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrangle.operators.rules import apply_defaults
-from quadrangle.sources.schemas import STORED, drop_order
+from quadrangle.sources.schemas import BUCKETED, STORED, drop_order
 
 
 def declared_defaults() -> dict[str, dict]:
@@ -43,18 +43,22 @@ def table_counts(spark: SparkSession, namespace: str, tables: list[str]) -> Data
     return out
 
 
-def setup_campus_database(spark: SparkSession, namespace: str, location: str) -> DataFrame:
+def setup_campus_database(spark: SparkSession, namespace: str, location: str,
+                          buckets: int | None = None) -> DataFrame:
     """Drop the namespace with everything in it, recreate it, select it, declare every table.
 
     Declaring uses ``CREATE TABLE IF NOT EXISTS``, so running it twice gives the
-    same tables. Returns each declared table with its row count (0).
+    same tables. Enrollments and attendance are stored in ``buckets`` by student, as many as the
+    session has shuffle partitions unless given. Returns each declared table with its row count (0).
     """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ns = _checked(namespace)
     spark.sql(f"DROP DATABASE IF EXISTS {ns} CASCADE")
     spark.sql(f"CREATE DATABASE {ns} LOCATION '{location}'")
     spark.catalog.setCurrentDatabase(ns)
     for table, ddl in STORED.items():
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {ns}.{table} ({ddl}) USING parquet")
+        stored = f"CLUSTERED BY ({BUCKETED[table]}) INTO {buckets} BUCKETS" if table in BUCKETED else ""
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {ns}.{table} ({ddl}) USING parquet {stored}")
     return table_counts(spark, ns, list(STORED))
 
 
@@ -85,4 +89,9 @@ def insert_rows(rows: DataFrame, namespace: str, table: str, by_name: bool = Tru
     target = f"{_checked(namespace)}.{_checked(table)}"
     if by_name:
         rows = apply_defaults(rows, fields(table), declared_defaults().get(table, {}))
+    if table in BUCKETED:
+        # one task per bucket, so that it gets one file per append
+        n = next(r["data_type"] for r in rows.sparkSession.sql(f"DESCRIBE TABLE EXTENDED {target}").collect()
+                 if r["col_name"] == "Num Buckets")
+        rows = rows.repartition(int(n), BUCKETED[table])
     rows.write.insertInto(target)

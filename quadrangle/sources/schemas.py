@@ -65,6 +65,10 @@ STORED = {
     "stops": "stop_name string, offset_secs int, route bigint",
 }
 
+# Large tables that are joined on one column, stored in buckets by its hash so that the join
+# needs no shuffle.
+BUCKETED = {"enrollments": "student_id", "attendance": "student_id"}
+
 # Declared links, child table and column to parent table and column.
 FOREIGN_KEYS = [
     ("students", "netid", "users", "netid"),
