@@ -131,22 +131,26 @@ def write_arc(pages: DataFrame, path: str, version: int = 2) -> None:
 
 
 def read_arc(spark: SparkSession, path: str, with_body: bool = True) -> DataFrame:
-    """The records of ARC files: ``name``, ``url``, ``date``, ``payload_digest`` and ``body``."""
-    schema = pa.schema([("name", pa.string()), ("url", pa.string()), ("date", pa.string()),
+    """The records of ARC files: ``name``, ``place``, ``url``, ``date``, ``payload_digest`` and ``body``.
+
+    ``place`` is the file and the record's number in it. Records without a name have that as theirs.
+    """
+    schema = pa.schema([("name", pa.string()), ("place", pa.string()), ("url", pa.string()), ("date", pa.string()),
                         ("payload_digest", pa.string()), ("body", pa.binary())])
 
-    def rows(content):
-        for header, body in parse_arc(_stream(content)):
-            yield (header.get("Filename", "-"), header["URL"], header["Archive-date"],
+    def rows(path, content):
+        for k, (header, body) in enumerate(parse_arc(_stream(content))):
+            place = f"{path.rsplit('/', 1)[-1]}:{k}"
+            yield (header.get("Filename", place), place, header["URL"], header["Archive-date"],
                    payload_digest(split_http(body)[1]), body if with_body else None)
 
     def parse(batches):
         for batch in batches:
-            for content in batch.column(0):
-                yield from _batches(rows(content.as_py()), schema)
+            for file, content in zip(*batch.columns):
+                yield from _batches(rows(file.as_py(), content.as_py()), schema)
 
-    return read_files(spark, path).select("content").mapInArrow(
-        parse, "name string, url string, date string, payload_digest string, body binary")
+    return read_files(spark, path).mapInArrow(
+        parse, "name string, place string, url string, date string, payload_digest string, body binary")
 
 
 def convert_arc(spark: SparkSession, arc_path: str, warc_path: str, min_bytes: int = 0) -> None:
@@ -154,31 +158,31 @@ def convert_arc(spark: SparkSession, arc_path: str, warc_path: str, min_bytes: i
 
     Of records with equal payloads of at least ``min_bytes``, the one with the lowest number
     as its name is the response, and the others revisit it. Names that aren't numbers come
-    last, in no set order among equal payloads. Records that repeat both the name and the
-    payload are all responses.
+    last, in order of their names. Records that share a name are told apart by their place.
     """
     number = F.expr("coalesce(try_cast(name AS BIGINT), 9223372036854775807)")
     first = (read_arc(spark, arc_path, with_body=False).groupBy("payload_digest")
-             .agg(F.min(F.struct(number.alias("n"), "name", "url", "date")).alias("first")))
+             .agg(F.min(F.struct(number.alias("n"), "name", "place", "url", "date")).alias("first")))
     rows = read_arc(spark, arc_path).join(first, "payload_digest").select(
-        "name", "url", "date", "payload_digest", "body", F.col("first.name").alias("first_name"),
+        "name", "place", "url", "date", "payload_digest", "body", F.col("first.name").alias("first_name"),
+        F.col("first.place").alias("first_place"),
         F.col("first.url").alias("first_url"), F.col("first.date").alias("first_date"))
 
     def records(batches):
         schema = pa.schema([("record", pa.binary())])
 
-        def record(name, url, date, digest, body, name1, url1, date1):
+        def record(name, place, url, date, digest, body, name1, place1, url1, date1):
             http, payload = split_http(body)
             ident = lambda *key: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, ' '.join(key))}>"
-            again = name != name1 and len(payload) >= min_bytes
+            again = place != place1 and len(payload) >= min_bytes
             head = {"WARC-Type": "revisit" if again else "response" if http else "resource",
-                    "WARC-Record-ID": ident(url, date, name, digest), "WARC-Target-URI": url,
+                    "WARC-Record-ID": ident(url, date, place, digest), "WARC-Target-URI": url,
                     "WARC-Date": warc_timestamp(date), "WARC-Payload-Digest": f"sha1:{digest}",
                     "Content-Type": "application/http; msgtype=response" if http else "text/html",
                     "X-Source-Name": name, "X-Payload-Length": str(len(payload))}
             if again:
                 head |= {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To-Target-URI": url1,
-                         "WARC-Refers-To": ident(url1, date1, name1, digest),
+                         "WARC-Refers-To": ident(url1, date1, place1, digest),
                          "WARC-Refers-To-Date": warc_timestamp(date1), "X-Refers-To-Name": name1}
             block = http if again else body
             lines = "".join(f"{k}: {v}\r\n" for k, v in head.items())

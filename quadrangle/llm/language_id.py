@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 UNKNOWN = "und"
-# Bounds of the training sample: documents per language, characters of each, and symbols
-# of each language's automaton; and how many letters have a symbol of their own.
-SAMPLE_DOCS, SAMPLE_CHARS, AUTOMATON_SYMBOLS, LETTERS = 200, 400, 40_000, 60
+# Bounds of the training sample: documents per language, and the length of the passage taken from
+# each at a place that its hash chooses.
+SAMPLE_DOCS, SAMPLE_CHARS = 200, 200
+#: Symbols for letters. The most frequent letters of every language get one each; all others share them.
+LETTERS = 60
 SEGMENT = 1024
 
 
@@ -35,13 +37,13 @@ class LanguageModel:
     """Automata as one table: ``steps[language, state * symbols + symbol]``, -1 without a match."""
 
     languages: list[str]
-    symbol_of: np.ndarray  # by code point; 0: not a letter, 1: a letter without its own symbol
+    symbol_of: np.ndarray  # by code point; 0: not a letter
     steps: np.ndarray
     sizes: np.ndarray
 
     @property
     def n_symbols(self) -> int:
-        return LETTERS + 2
+        return LETTERS + 1
 
 
 def _symbols(text: str, symbol_of: np.ndarray) -> np.ndarray:
@@ -100,21 +102,23 @@ def train(docs: DataFrame, text: str = "text", language: str = "lang") -> Langua
         return LanguageModel([], np.zeros(0x110000, np.uint8), np.zeros((0, 1), np.int32), np.zeros(0))
     # hashes are even, so a share of their range is a share of a language's texts
     share = F.create_map(*[F.lit(v) for k, n in counts.items() for v in (k, min(1.0, 2 * SAMPLE_DOCS / n))])
+    place = F.pmod("order", F.greatest(F.lit(1), F.length("text") - SAMPLE_CHARS + 1)).cast("int") + 1
     sample = (rows.where(F.expr("(order / 18446744073709551616D) + 0.5D") <= share[F.col("language")])
-              .select("language", F.substring("text", 1, SAMPLE_CHARS).alias("text"), "order")
+              .select("language", F.substring("text", place, F.lit(SAMPLE_CHARS)).alias("text"), "order")
               .distinct().orderBy("order").collect())
     texts = {k: [r["text"] for r in sample if r["language"] == k][:SAMPLE_DOCS] for k in sorted(counts)}
-    letters = Counter(c for own in texts.values() for t in own for c in t.lower() if c.isalpha())
-    symbol_of = np.fromiter((chr(i).isalpha() for i in range(0x110000)), np.uint8, 0x110000)
-    for k, (c, _) in enumerate(sorted(letters.items(), key=lambda x: (-x[1], x[0]))[:LETTERS]):
-        symbol_of[ord(c)] = k + 2
+    ranked = [(rank, c) for own in texts.values() for rank, (c, _) in enumerate(sorted(
+        Counter(c for t in own for c in t.lower() if c.isalpha()).items(), key=lambda x: (-x[1], x[0])))]
+    symbol_of = np.fromiter((chr(i).isalpha() * (i % LETTERS + 1) for i in range(0x110000)), np.uint8, 0x110000)
+    for k, c in enumerate(list(dict.fromkeys(c for _, c in sorted(ranked)))[:LETTERS]):
+        symbol_of[ord(c)] = k + 1
     tables = {}
     for k, own in texts.items():
         parts = [_symbols(t + " ", symbol_of) for t in own]
-        symbols = np.concatenate([*parts, np.zeros(1, np.uint8)])[:AUTOMATON_SYMBOLS]
+        symbols = np.concatenate([*parts, np.zeros(1, np.uint8)])
         if symbols.any():
-            tables[k] = (suffix_automaton(symbols, LETTERS + 2), len(symbols))
-    steps = np.full((len(tables), max([len(t) for t, _ in tables.values()] or [1]) * (LETTERS + 2)), -1, np.int32)
+            tables[k] = (suffix_automaton(symbols, LETTERS + 1), len(symbols))
+    steps = np.full((len(tables), max([len(t) for t, _ in tables.values()] or [1]) * (LETTERS + 1)), -1, np.int32)
     for row, (table, _) in zip(steps, tables.values()):
         row[:table.size] = table.ravel()
     return LanguageModel(list(tables), symbol_of, steps, np.array([n for _, n in tables.values()], float))
@@ -155,7 +159,8 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``score`` is 0 when the best two languages need equally many phrases, and nears 1 the fewer
     the best one needs. A text that is NULL or has no letter is ``und`` with score 0, and so is
-    everything if the model has no language. Columns of these two names are replaced.
+    everything if the model has no language. Of languages that need equally many, the first by name is
+    taken. Columns of these two names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     docs = docs.drop("lang_pred", "score")

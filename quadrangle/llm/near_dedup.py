@@ -236,11 +236,19 @@ def near_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
 def drop_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """``docs`` with one document of each group: that of the smallest ``doc_id``.
 
-    Rows that repeat a kept ``doc_id`` are reduced to one; rows with a NULL ``doc_id`` all stay.
+    Rows that repeat both id and text are reduced to one. Different texts of one id are documents of
+    their own, and stay before others of their group. Rows with a NULL ``doc_id`` all stay.
     """
-    kept = near_groups(docs, words, percent).where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
-    return (docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-            .unionByName(docs.where("doc_id IS NULL")).select(docs.columns))
+    known = docs.where("doc_id IS NOT NULL")
+    text = F.xxhash64("doc_id", "text")
+    several = staged(known.select("doc_id", text.alias("t")).distinct().groupBy("doc_id").count()
+                     .where("count > 1").select(F.col("doc_id").alias("_repeated")), "repeated-ids")
+    own_id = F.when(F.col("_repeated").isNull(), F.col("doc_id").cast("bigint")).otherwise(-1 - F.shiftrightunsigned(text, 1))
+    named = known.join(several, F.col("doc_id") == F.col("_repeated"), "left").withColumn("_own_id", own_id)
+    kept = near_groups(named.select(F.col("_own_id").alias("doc_id"), "text"), words, percent).where("kept").select(
+        F.col("doc_id").alias("_own_id")).distinct()
+    return (named.join(kept, "_own_id", "left_semi").dropDuplicates(["_own_id"]).select(docs.columns)
+            .unionByName(docs.where("doc_id IS NULL")))
 
 
 def run_near_dedup(spark: SparkSession, folder: str) -> DataFrame:

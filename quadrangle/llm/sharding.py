@@ -67,7 +67,7 @@ def _place(rows: DataFrame, shard_bytes: int) -> DataFrame:
     slots = F.explode(F.array(*[F.struct(F.lit(b).alias("bits"), _prefix(b).alias("prefix"))
                                 for b in depths]))
     placed = (small.withColumn("slot", slots).select("doc", "address", "doc_bytes", "slot.*")
-              .join(F.broadcast(leaves), ["bits", "prefix"])
+              .join(leaves, ["bits", "prefix"])
               .select("doc", "address", F.expr("right(lpad(bin(prefix), 64, '0'), bits)").alias("shard"),
                       "doc_bytes", "shard_bytes", "shard_rows"))
     alone = large.select("doc", "address", F.expr("concat('+', lpad(bin(address), 64, '0'))").alias("shard"),
@@ -119,4 +119,4 @@ def run_hash_shards(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     rows = read_shards(spark, write_shards(docs), docs.schema).select("doc_id", "shard", _text_bytes().alias("doc_bytes"))
     shards = rows.groupBy("shard").agg(F.sum("doc_bytes").alias("shard_bytes"), F.count(F.lit(1)).alias("shard_rows"))
-    return rows.join(F.broadcast(shards), "shard").select("doc_id", "shard", "doc_bytes", "shard_bytes", "shard_rows")
+    return rows.join(shards, "shard").select("doc_id", "shard", "doc_bytes", "shard_bytes", "shard_rows")

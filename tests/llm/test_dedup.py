@@ -92,7 +92,7 @@ def test_repeated_lines(odd_docs, odd_texts, no_docs):
                 if any(100 * len(own & s) >= 80 * len(own | s) for s in seen):
                     want.append((i, k))
                 seen.append(own)
-    assert rows(line_dedup.repeated_lines(odd_docs)) == sorted(want, key=str)
+    assert rows(line_dedup.repeated_lines(odd_docs).drop("text_key")) == sorted(want, key=str)
     assert line_dedup.repeated_lines(no_docs).count() == 0
     cleaned = {r.doc_id: r for r in line_dedup.drop_repeated_lines(odd_docs).collect()}
     for i, text in odd_texts:
@@ -100,6 +100,29 @@ def test_repeated_lines(odd_docs, odd_texts, no_docs):
         assert cleaned[i].text == (None if lines is None else "\n".join(lines))
 
 
+def test_lines_of_texts_that_share_an_id(spark):
+    """A line goes only from the text that repeats it; the two rare words have equal hashes of 31 bits."""
+    texts = [(1, "one two three four five\nown line of text"), (1, "first line here\none two three four five"),
+             (1, "first line here\none two three four five"), (2, "word5544 k l m n\nword66444 k l m n"), (2, None)]
+    docs = spark.createDataFrame([(i, t, "x", "y") for i, t in texts], "doc_id bigint, text string, _doc string, n_removed string")
+    kept = line_dedup.drop_repeated_lines(docs)
+    assert kept.columns == ["doc_id", "text", "_doc", "n_removed"]
+    lines = [t.split("\n") for (t,) in kept.where("text IS NOT NULL").select("text").collect()]
+    assert ["word5544 k l m n", "word66444 k l m n"] in lines and kept.count() == 5
+    flat = [line for own in lines for line in own]
+    assert flat.count("own line of text") == 1 and flat.count("first line here") == 2
+    assert flat.count("one two three four five") in (1, 2)  # the text with the smaller key keeps it
+
+
+def test_near_duplicates_keep_all_texts_of_an_id(spark):
+    rng = random.Random(6)
+    base = [" ".join("".join(rng.choices("abcdefgh", k=4)) for _ in range(50)) for _ in range(4)]
+    texts = [(1, base[0]), (1, base[1]), (1, base[1]), (2, base[1] + " more"), (3, base[2]), (None, base[2]), (4, base[2]), (5, None)]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in texts], "doc_id bigint, text string, component_id string")
+    got = near_dedup.drop_near_duplicates(docs)
+    assert rows(got.select("doc_id", "text")) == sorted([(1, base[0]), (1, base[1]), (3, base[2]), (None, base[2]), (5, None)], key=str)
+
+
 @pytest.mark.parametrize("block", [embedding_dedup.BLOCK_ROWS, 7])
 def test_embedding_groups(spark, monkeypatch, block):
     monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", block)

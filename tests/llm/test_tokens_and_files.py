@@ -108,6 +108,17 @@ def test_page_archives(spark):
     assert archives.archive_pages(pages.limit(0)).count() == 0
 
 
+def test_conversion_of_records_without_names(spark, tmp_path):
+    """Version 1 archives name no records, so equal payloads are told apart by where they lie."""
+    pages = spark.createDataFrame([(i, "http://x.example/", f"<p>{i % 2}</p>") for i in range(6)],
+                                  "page_id bigint, url string, html string").coalesce(1)
+    archives.write_arc(pages, str(tmp_path / "arc"), version=1)
+    archives.convert_arc(spark, str(tmp_path / "arc"), str(tmp_path / "warc"))
+    got = archives.read_warc(spark, str(tmp_path / "warc")).toPandas()
+    assert sorted(got["record_type"]) == ["response"] * 2 + ["revisit"] * 4 and got["record_id"].nunique() == 6
+    assert set(got["refers_to"].dropna()) == set(got[got["record_type"] == "response"]["name"])
+
+
 @pytest.mark.parametrize("version", [1, 2])
 def test_arc_headers_of_both_versions(version):
     body = b"HTTP/1.1 200 OK\r\n\r\nhello\n\nhttp://not.a.header 1"
@@ -181,7 +192,7 @@ def test_copies_leave_the_sample_as_it_is(spark):
 def test_automaton_counts_longest_matches():
     rng = np.random.default_rng(8)
     sample, text = rng.integers(0, 4, 300).astype(np.uint8), rng.integers(0, 5, 2500).astype(np.uint8)
-    table = language_id.suffix_automaton(sample, language_id.LETTERS + 2)
+    table = language_id.suffix_automaton(sample, language_id.LETTERS + 1)
     model = language_id.LanguageModel(["x"], np.zeros(1), table.reshape(1, -1), np.array([300.0]))
     want = 0
     for start in range(0, len(text), language_id.SEGMENT):
@@ -192,3 +203,18 @@ def test_automaton_counts_longest_matches():
                 n += 1
             at, want = at + n, want + 1
     assert language_id.count_phrases(model, [text])[0, 0] == want
+
+
+def test_texts_that_share_an_opening(spark):
+    """Passages come from all over a text, so a common opening (made up here) doesn't stand for a language."""
+    rng = random.Random(9)
+    opening = "this made up notice stands at the start of every text in both collections " * 6
+
+    def text(letters):
+        return opening + " ".join("".join(rng.choices(letters, k=5)) for _ in range(900))
+
+    rows = [(i, text(letters), lang) for i, (letters, lang) in enumerate([("aeioulmn", "x"), ("krtzvgdu", "y")] * 60)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    model = language_id.train(docs.where("doc_id < 80"))
+    got = language_id.with_language(docs.where("doc_id >= 80"), model)
+    assert got.where("lang_pred = lang").count() == 40
