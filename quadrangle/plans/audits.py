@@ -150,17 +150,22 @@ def normalize_name(names: pd.Series) -> pd.Series:
                      " ".join(unicodedata.normalize("NFC", s).split()).casefold())
 
 
+def named_people(users: DataFrame) -> DataFrame:
+    """Distinct netids with normalized first and last name and birth date; rows that lack one are left out."""
+    return (users.filter(F.col("netid").isNotNull() & F.col("first_name").isNotNull()
+                         & F.col("last_name").isNotNull() & F.col("dob").isNotNull())
+            .select("netid", normalize_name("first_name").alias("first_name"),
+                    normalize_name("last_name").alias("last_name"), "dob")
+            .distinct())
+
+
 def duplicate_person_candidates(users: DataFrame) -> DataFrame:
     """Pairs of distinct netids with equal normalized names and equal birth dates.
 
     People are reduced to distinct (name, dob, netid) first; the pairing is an
     equi-join on (first, last, dob), so only people sharing all three meet.
     """
-    people = (users.filter(F.col("netid").isNotNull() & F.col("first_name").isNotNull()
-                           & F.col("last_name").isNotNull() & F.col("dob").isNotNull())
-              .select("netid", normalize_name("first_name").alias("first_name"),
-                      normalize_name("last_name").alias("last_name"), "dob")
-              .distinct())
+    people = named_people(users)
     a = people.alias("a")
     b = people.alias("b")
     same = ((F.col("a.first_name") == F.col("b.first_name"))
