@@ -109,7 +109,6 @@ def gathered_sketches(edges: DataFrame, sketches: DataFrame) -> DataFrame:
     """
     spark, names = sketches.sparkSession, [c for c in sketches.columns if c != "node"]
     size = sum((F.coalesce(F.hll_sketch_estimate(c), F.lit(0)) for c in names), F.lit(0)).alias("size")
-    kept = edges.join(sketches.select(F.col("node").alias("dst")), "dst", "left_semi")
     old, path = None, work_dir(spark, "sketches")
     state = sketches.select("*", size, F.lit(True).alias("grown"))
     while True:
@@ -119,9 +118,10 @@ def gathered_sketches(edges: DataFrame, sketches: DataFrame) -> DataFrame:
             discard(spark, old)
         if not state.filter("grown").limit(1).count():
             return state.select("node", *names)
+        kept = edges.join(state.select(F.col("node").alias("dst")), "dst", "left_semi")
         sent = kept.join(state.filter("grown"), F.col("src") == F.col("node")).select(
             F.col("dst").alias("node"), *names, F.lit(None).cast("bigint").alias("size"))
         merged = state.select("node", *names, "size").unionByName(sent).groupBy("node").agg(
             *[F.hll_union_agg(c).alias(c) for c in names], F.max("size").alias("before"))
-        state = merged.select("node", *names, size, "before").select("node", *names, "size", F.expr("size > before").alias("grown"))
+        state = merged.withColumn("size", size).select("node", *names, "size", F.expr("size > before").alias("grown"))
         old, path = path, work_dir(spark, "sketches")
