@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quadrangle.functions import sql_functions
 from quadrangle.operators.rules import (REASON, any_null, apply_defaults, first_reason,
                                         flag_repeated_keys, too_long)
+from quadrangle.plans.holdings import check_holdings
 from quadrangle.plans.ingest import (IngestError, RawTables, accepted_path, check_attendance, check_loans,
                                      check_users, load, load_campus, new_load, read_table,
                                      with_load_rules)
@@ -98,6 +99,8 @@ def check_credit_fees(batch: DataFrame) -> DataFrame:
 
 
 REFERENCE_CHECKS = {"departments": check_departments, "levels": check_levels, "credit_fees": check_credit_fees}
+# Holdings that the records system delivers with a full load.
+PUBLISHED_HOLDINGS = ("rooms", "asset_uses")
 
 
 def load_reference_tables(spark: SparkSession, root: str, folder: str) -> DataFrame:
@@ -131,12 +134,17 @@ def publish_campus_load(spark: SparkSession, raw_tables: RawTables, namespace: s
     quarantine. Returns every declared table with its row count read back from the catalog.
     """
     run = load_campus(spark, raw_tables, new_load(spark, as_of))
+
+    def raw(table: str) -> DataFrame:
+        return raw_tables(table) if callable(raw_tables) else read_raw(spark, raw_tables, table)
+
     for table, check in REFERENCE_CHECKS.items():
-        rows = raw_tables(table) if callable(raw_tables) else read_raw(spark, raw_tables, table)
-        load(check(rows), table, run.table_root(table), on_error="raise")
+        load(check(raw(table)), table, run.table_root(table), on_error="raise")
+    for table in PUBLISHED_HOLDINGS:
+        load(check_holdings(raw(table), table, {}), table, run.table_root(table))
     setup_campus_database(spark, namespace, location)
     for table in ("users", "students", "appointments", "courses", "enrollments", "attendance",
-                  "loans", "departures", "stops", *REFERENCE_CHECKS):
+                  "loans", "departures", "stops", *PUBLISHED_HOLDINGS, *REFERENCE_CHECKS):
         insert_rows(run.table(spark, table), namespace, table)
     return table_counts(spark, namespace, list(STORED))
 
@@ -211,7 +219,9 @@ SELECT table_name, CAST(n AS BIGINT) AS n_rows FROM (
   UNION ALL SELECT 'departments', count(*) FROM departments
   UNION ALL SELECT 'levels', count(*) FROM levels
   UNION ALL SELECT 'credit_fees', count(*) FROM credit_fees
-  UNION ALL SELECT name, 0 FROM (VALUES ('addresses'), ('rooms'), ('books'), ('concentrations'),
-                                        ('advisors'), ('parking'), ('publications'), ('assets'),
-                                        ('asset_uses')) v(name))
+  UNION ALL SELECT 'rooms', count(*) FROM (SELECT *, count(*) OVER (PARTITION BY room_id) AS copies FROM rooms)
+    WHERE room_id IS NOT NULL AND copies = 1 AND coalesce(length(building_name) <= 10, true)
+  UNION ALL SELECT 'asset_uses', count(*) FROM asset_uses WHERE coalesce(length(owner_id) <= 7, true)
+  UNION ALL SELECT name, 0 FROM (VALUES ('addresses'), ('books'), ('concentrations'), ('advisors'),
+                                        ('parking'), ('publications'), ('assets')) v(name))
 """)
