@@ -31,7 +31,8 @@ BANDS, BAND_REGISTERS = 36, 7
 COLLISION = 0.17 / (1 << MANTISSA_BITS)
 #: Estimates may fall short by five standard deviations before a pair is left unconfirmed.
 SLACK = 5 * (0.16 / BUCKETS) ** 0.5
-BLOCK_SHINGLES = 2_000_000
+#: Texts that one task compares: short ones are bounded by their number, long ones by their shingles.
+BLOCK_SHINGLES, BLOCK_ROWS = 2_000_000, 8192
 CACHED_WORDS = 300_000
 
 
@@ -158,7 +159,7 @@ def _family_links(members: DataFrame, keys: list[str], percent: int) -> DataFram
 
 
 def near_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
-                block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+                block_shingles: int = BLOCK_SHINGLES, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Groups of rows of ``docs`` (``doc_id``, ``text``) whose shingle sets are similar.
 
     Rows link when 100 times the intersection of their sets is at least ``percent`` (80 or more)
@@ -194,7 +195,8 @@ def near_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     # A large family is cut into blocks of a bounded size; each is first compared with itself
     # and with block 0.
     sized = families.join(rows.groupBy("doc_id").agg(F.sum("n_shingles").alias("n")), "doc_id")
-    blocks = sized.groupBy("family").agg(F.ceil(F.sum("n") / block_shingles).cast("int").alias("n_blocks"))
+    blocks = sized.groupBy("family").agg(F.ceil(F.greatest(
+        F.sum("n") / block_shingles, F.count(F.lit(1)) / block_rows)).cast("int").alias("n_blocks"))
     placed = families.join(blocks, "family").withColumn(
         "block", F.expr("CAST(pmod(xxhash64(doc_id), n_blocks) AS INT)"))
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")

@@ -57,15 +57,15 @@ def shingles(text, n):
     return {tuple(found[i:i + n]) for i in range(max(1, len(found) - n + 1))} if found else set()
 
 
-@pytest.mark.parametrize("size,block", [(2, near_dedup.BLOCK_SHINGLES), (5, near_dedup.BLOCK_SHINGLES), (2, 500)])
-def test_near_groups(odd_docs, odd_texts, size, block):
+@pytest.mark.parametrize("size,limits", [(2, {}), (5, {}), (2, {"block_shingles": 500}), (2, {"block_rows": 7})])
+def test_near_groups(odd_docs, odd_texts, size, limits):
     """Also with families cut into blocks."""
     sets = [shingles(t, size) for _, t in odd_texts]
     linked = [[bool(a) and 100 * len(a & b) >= 80 * len(a | b) for b in sets] for a in sets]
     ids = [i for i, _ in odd_texts]
     found = smallest_reachable(ids, linked)
     want = [(i, len(s), c, i == c) for i, s, c in zip(ids, sets, found)]
-    assert rows(near_dedup.near_groups(odd_docs, size, block_shingles=block)) == sorted(want, key=str)
+    assert rows(near_dedup.near_groups(odd_docs, size, **limits)) == sorted(want, key=str)
 
 
 def test_near_duplicates_of_odd_rows(spark, no_docs):
