@@ -27,6 +27,8 @@ BUCKET_BITS, MANTISSA_BITS = 8, 10
 BUCKETS = 1 << BUCKET_BITS
 #: 36 bands of 7 registers miss a pair at 0.8 with a chance of 0.0002, and join one at 0.3 with 0.008.
 BANDS, BAND_REGISTERS = 36, 7
+#: Within a family, 51 bands of 5 registers miss a pair at 0.8 with a chance of 2 in a billion.
+FAMILY_BANDS, FAMILY_BAND_REGISTERS = 51, 5
 #: Registers of unequal minima agree with about this chance: ln 2 / 4 cells of the mantissa.
 COLLISION = 0.17 / (1 << MANTISSA_BITS)
 #: Estimates may fall short by five standard deviations before a pair is left unconfirmed.
@@ -88,12 +90,12 @@ def registers(hashes: np.ndarray) -> np.ndarray:
     return np.where(least == 0, 0, bits - np.uint64(1023 << MANTISSA_BITS)).astype(np.uint16)
 
 
-def band_keys(signature: np.ndarray) -> np.ndarray:
-    """One 64-bit key for each band of registers."""
-    rows = signature[:BANDS * BAND_REGISTERS].reshape(BANDS, BAND_REGISTERS).astype(np.uint64)
-    key = np.arange(BANDS, dtype=np.uint64)
-    for column in rows.T:
-        key = _mixed(key * np.uint64(65537) + column + np.uint64(1))
+def band_keys(signs: np.ndarray, bands: int = BANDS, size: int = BAND_REGISTERS) -> np.ndarray:
+    """One 64-bit key for each band of ``size`` registers, of one signature or of a matrix of them."""
+    rows = signs[..., :bands * size].reshape(*signs.shape[:-1], bands, size)
+    key = np.arange(bands, dtype=np.uint64)
+    for k in range(size):
+        key = _mixed(key * np.uint64(65537) + rows[..., k].astype(np.uint64) + np.uint64(1))
     return key.view(np.int64)
 
 
@@ -122,28 +124,53 @@ def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * both >= percent * (len(a) + len(b) - both)
 
 
+class _BandMates:
+    """The sets that share a band with a given one, less those already taken out."""
+
+    def __init__(self, signs: np.ndarray):
+        keys = band_keys(signs, FAMILY_BANDS, FAMILY_BAND_REGISTERS)
+        _, band, size = np.unique(keys.ravel(), return_inverse=True, return_counts=True)
+        shared = np.flatnonzero(size[band] > 1)
+        shared = shared[np.argsort(band[shared], kind="stable")]
+        starts = np.diff(band[shared], prepend=-1) != 0
+        self.bands = np.full(keys.shape, -1)
+        self.bands.ravel()[shared] = np.cumsum(starts) - 1
+        self.members = np.split(shared // FAMILY_BANDS, np.flatnonzero(starts)[1:])
+        self.waiting = np.ones(len(signs), bool)
+
+    def of(self, at: int) -> np.ndarray:
+        found = [np.zeros(0, np.int64)]
+        for band in self.bands[at][self.bands[at] >= 0]:
+            members = self.members[band]
+            self.members[band] = members[self.waiting[members]]  # a set taken out is passed over once
+            found.append(self.members[band])
+        return np.unique(np.concatenate(found))
+
+
 def link_members(sets: list[np.ndarray], signs: np.ndarray, percent: int,
                  seeds: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Links that connect ``sets`` exactly as all their similar pairs would.
 
-    A set is compared only with those not yet reached from it, so a dense family takes few
-    comparisons. With ``seeds`` (a mask), only pairs that hold a seed count.
+    A set is compared only with those that share a band with it and are not yet reached from it, so
+    a dense family takes few comparisons, and so does one of many unlike sets. With ``seeds`` (a
+    mask), only pairs that hold a seed count.
     """
     sizes, links = np.array([len(s) for s in sets]), []
     seeds = np.ones(len(sets), bool) if seeds is None else seeds
-    waiting = np.argsort(~seeds, kind="stable")  # seeds come first
-    while len(waiting) and seeds[waiting[0]]:
-        reached, waiting = [waiting[0]], waiting[1:]
-        while reached and len(waiting):
+    mates = _BandMates(signs)
+    for start in np.flatnonzero(seeds):
+        reached = [start] if mates.waiting[start] else []
+        mates.waiting[start] = False
+        while reached:
             at = reached.pop()
-            estimate = ((signs[waiting] == signs[at]).mean(1) - COLLISION) / (1 - COLLISION)
-            near = ((estimate >= percent / 100 - SLACK) & (seeds[waiting] | seeds[at])
-                    & (100 * np.minimum(sizes[waiting], sizes[at]) >= percent * np.maximum(sizes[waiting], sizes[at])))
-            hit = np.zeros(len(waiting), bool)
-            hit[near] = [_similar(sets[k], sets[at], percent) for k in waiting[near]]
-            links += [(int(at), int(k)) for k in waiting[hit]]
-            reached += waiting[hit].tolist()
-            waiting = waiting[~hit]
+            near = mates.of(at)
+            near = near[(seeds[near] | seeds[at])
+                        & (100 * np.minimum(sizes[near], sizes[at]) >= percent * np.maximum(sizes[near], sizes[at]))]
+            estimate = ((signs[near] == signs[at]).mean(1) - COLLISION) / (1 - COLLISION)
+            hit = [int(k) for k in near[estimate >= percent / 100 - SLACK] if _similar(sets[k], sets[at], percent)]
+            links += [(int(at), k) for k in hit]
+            mates.waiting[hit] = False
+            reached += hit
     return links
 
 

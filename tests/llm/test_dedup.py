@@ -68,6 +68,36 @@ def test_near_groups(odd_docs, odd_texts, size, block):
     assert rows(near_dedup.near_groups(odd_docs, size, block_shingles=block)) == sorted(want, key=str)
 
 
+@pytest.mark.parametrize("share", [1.0, 0.2])
+def test_links_of_a_family(share):
+    """Texts at all distances from one another, of which all or a fifth ask for their neighbours."""
+    rng, known = random.Random(3), near_dedup._WordHashes()
+    base, sets = [str(rng.randrange(1000)) for _ in range(40)], []
+    for _ in range(400):
+        text = list(base)
+        for _ in range(rng.randrange(20)):
+            text[rng.randrange(40)] = str(rng.randrange(1000))
+        sets.append(near_dedup.shingle_hashes(" ".join(text), 2, known))
+    seeds = np.array([rng.random() < share for _ in sets])
+    shingle_sets = [set(s.tolist()) for s in sets]
+    linked = np.array([[100 * len(a & b) >= 80 * len(a | b) for b in shingle_sets] for a in shingle_sets])
+    linked &= seeds[:, None] | seeds | np.eye(400, dtype=bool)
+    links = near_dedup.link_members(sets, np.stack([near_dedup.registers(s) for s in sets]), 80, seeds)
+    assert 50 < len(links) < linked.sum() / 2 and all(linked[a, b] for a, b in links)
+    got = np.eye(400, dtype=bool)
+    for a, b in links:
+        got[a, b] = got[b, a] = True
+    assert smallest_reachable_of(got) == smallest_reachable_of(linked)
+
+
+def test_short_unlike_texts_are_hardly_compared():
+    rng, known = random.Random(4), near_dedup._WordHashes()
+    signs = np.stack([near_dedup.registers(near_dedup.shingle_hashes(
+        " ".join(str(rng.randrange(20_000)) for _ in range(6)), 2, known)) for _ in range(5000)])
+    mates = near_dedup._BandMates(signs)
+    assert sum(len(mates.of(k)) for k in range(5000)) < 3 * 5000  # each is its own mate at most once
+
+
 def test_near_duplicates_of_odd_rows(spark, no_docs):
     docs = spark.createDataFrame([(None, "a b c"), (None, "a b c"), (1, "a b c"), (1, "a b c"), (2, "A b c")],
                                  "doc_id bigint, text string")
