@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrangle.llm.components import connected_components
-from quadrangle.session import staged
+from quadrangle.session import discard, staged, work_dir
 
 #: Shingles of five words and a similarity of 0.8, in percent, unless a job says otherwise.
 WORDS, PERCENT = 5, 80
@@ -204,11 +204,15 @@ def near_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     same = rows.where("doc_id IS NOT NULL").join(sets.select("set_id", "first"), "set_id").select("doc_id", "first")
 
     # Families: texts that share a band with others, each joined to the band's first text only.
-    banded = staged(sets.select("first", F.explode("bands").alias("band")), "bands")
+    spark = docs.sparkSession
+    path = work_dir(spark, "bands")
+    sets.select("first", F.explode("bands").alias("band")).write.parquet(path)
+    banded = spark.read.schema("first bigint, band bigint").parquet(path)
     shared = banded.groupBy("band").agg(F.min("first").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
     families = staged(connected_components(
         banded.join(shared, "band").where("first <> hub").select("first", "hub").distinct())
         .select(F.col("node").alias("doc_id"), F.col("component").alias("family")), "families")
+    discard(spark, path)
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _WordHashes()

@@ -95,7 +95,7 @@ def test_short_unlike_texts_are_hardly_compared():
     signs = np.stack([near_dedup.registers(near_dedup.shingle_hashes(
         " ".join(str(rng.randrange(20_000)) for _ in range(6)), 2, known)) for _ in range(5000)])
     mates = near_dedup._BandMates(signs)
-    assert sum(len(mates.of(k)) for k in range(5000)) < 3 * 5000  # each is its own mate at most once
+    assert sum(len(mates.of(k)) for k in range(5000)) < 3 * 5000  # a text with any mate is also its own
 
 
 def test_near_duplicates_of_odd_rows(spark, no_docs):
