@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quadrangle.operators.rules import REASON
 from quadrangle.plans.ingest import (check_attendance, check_loans, read_table)
-from quadrangle.session import checkpointed
+from quadrangle.session import discard, work_dir
 from quadrangle.sources.schemas import RAW
 
 BatchCheck = Callable[[DataFrame, int], DataFrame]
@@ -36,15 +36,22 @@ def file_stream(spark: SparkSession, folder: str, table: str,
     return (reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)).parquet(folder)
 
 
-def write_checked_batch(checked: DataFrame, out_root: str, batch_id: int) -> None:
+def write_outcomes(checked: DataFrame, out_root: str, batch_id: int) -> None:
     """Write one micro-batch: accepted rows and rejected rows, each under its batch id."""
-    checked = checkpointed(checked)
     accepted = checked.filter(F.col(REASON).isNull()).drop(REASON)
     rejected = checked.filter(F.col(REASON).isNotNull())
     accepted.write.mode("overwrite").parquet(f"{out_root}/accepted/batch_id={batch_id}")
     rejected.write.mode("overwrite").parquet(f"{out_root}/quarantine/batch_id={batch_id}")
 
 
+def write_checked_batch(checked: DataFrame, out_root: str, batch_id: int) -> None:
+    """``write_outcomes`` of rows that are costly to check: they are checked once and staged."""
+    spark, path = checked.sparkSession, work_dir(checked.sparkSession, "checked-batch")
+    checked.write.parquet(path)
+    write_outcomes(spark.read.schema(checked.schema).parquet(path), out_root, batch_id)
+    discard(spark, path)
+
+
 def run_ingest_stream(stream: DataFrame, check: BatchCheck, out_root: str,
                       checkpoint: str) -> StreamingQuery:
     """Validate every micro-batch with ``check`` and write it; runs until the source is drained."""

@@ -1,7 +1,7 @@
 """Streams that remember something for each key between micro-batches.
 
-Spark keeps the state beside the checkpoint and hands a micro-batch only the keys that it has rows
-for, so a batch costs the same however much came before it.
+What is remembered lies in tables, of which every micro-batch writes its own part. A batch that is
+replayed after a failure replaces that part, and the next one joins its rows with what is there.
 """
 
 from __future__ import annotations
@@ -17,12 +17,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quadrangle.operators.rules import REASON, first_reason
-from quadrangle.plans.ingest import USER_COLUMNS, flag_enrolled, normalized_users, user_rules
-from quadrangle.streaming.jobs import write_checked_batch
+from quadrangle.plans.ingest import USER_COLUMNS, normalized_users, read_table, user_rules
+from quadrangle.session import discard, work_dir
+from quadrangle.streaming.jobs import write_checked_batch, write_outcomes
 
-DAY_MS = 86_400_000
 #: Delivery day of the row that ends a feed.
 END_OF_FEED = dt.date(9999, 12, 30)
+#: Stands for the day of enrollments that are there before the feeds begin.
+FROM_THE_START = dt.date(1000, 1, 1)
 
 
 def _write_checked(rows: DataFrame, out_root: str, checkpoint: str) -> StreamingQuery:
@@ -69,7 +71,7 @@ def unique_people_stream(people: DataFrame, out_root: str, checkpoint: str) -> S
 # --- attendance marks ahead of their enrollment -------------------------------------------
 
 MARKS = "student_id string, course_id decimal(7,2), date date, status string, arrived_on date"
-_HELD = "student_id string, course_id decimal(7,2), date int, status string, arrived int, reject_reason string, waited_days int"
+_PAIRS = "student_id string, course_id decimal(7,2), arrived_on date"
 
 
 def end_feed(spark: SparkSession, folder: str, ddl: str) -> None:
@@ -86,65 +88,49 @@ def marks_awaiting_enrollment_stream(marks: DataFrame, late_enrollments: DataFra
 
     ``marks`` and ``late_enrollments`` are streams whose ``arrived_on`` never falls from one
     micro-batch to the next; ``enrollments`` is the table as it stands at the start. A mark of a pair
-    (student, course) that isn't enrolled yet is held until its enrollment comes or both feeds have
-    passed the end of its hold, so it doesn't matter which one runs ahead. Every mark is written
-    once, with ``waited_days`` from its arrival to the enrollment's (0 if that was earlier, NULL
-    for rejected marks). NULL ids match nothing. ``end_feed`` on both feeds ends every hold.
+    (student, course) that isn't enrolled yet is held until its enrollment comes or the feed of
+    enrollments has passed the end of its hold, so it doesn't matter which feed runs ahead. Every mark
+    is written once, with ``waited_days`` from its arrival to the enrollment's (0 if that was earlier,
+    NULL for rejected marks). NULL ids match nothing. ``end_feed`` on both feeds ends every hold.
+
+    Late enrollments and the marks on hold are kept in the checkpoint's folder.
     """
-    def decide(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        enrolled, *held = state.getOption or (None, [], [], [])
-        waiting = list(zip(*held))
-        for frame in frames:
-            is_mark = frame["is_mark"]
-            days = frame.loc[~is_mark, "arrived"]
-            if len(days):
-                enrolled = min(int(days.min()), enrolled if enrolled is not None else int(days.min()))
-            waiting += [(int(a), None if pd.isna(d) else int(d), s) for a, d, s in
-                        frame.loc[is_mark, ["arrived", "date", "status"]].itertuples(index=False)]
-        # both feeds have delivered everything up to this day
-        passed, done, rest = state.getCurrentWatermarkMs() // DAY_MS, [], []
-        for arrived, date, status in waiting:
-            due = arrived + hold_days if enrolled is None else min(enrolled, arrived + hold_days)
-            if enrolled is not None and enrolled <= arrived:
-                done.append((*key, date, status, arrived, None, 0))
-            elif due > passed:  # an earlier enrollment may still come
-                rest.append((arrived, date, status))
-            elif due == enrolled:
-                done.append((*key, date, status, arrived, None, enrolled - arrived))
-            else:
-                done.append((*key, date, status, arrived, "not_enrolled", None))
-        if rest or enrolled is not None:
-            state.update((enrolled, *map(list, zip(*rest))) if rest else (enrolled, [], [], []))
-            if rest:
-                first = min(a for a, *_ in rest) + hold_days
-                state.setTimeoutTimestamp((first if enrolled is None else min(first, enrolled)) * DAY_MS - 1)
-        elif state.exists:
-            state.remove()
-        if done:
-            out = pd.DataFrame(done, columns=[f.strip().split()[0] for f in _HELD.split(", ")])
-            yield out.astype({"date": "Int32", "waited_days": "Int32"})
-
-    def dated(feed: DataFrame) -> DataFrame:
-        # a day's slack: rows as old as the watermark itself count as late
-        return feed.withColumn("_at", F.col("arrived_on").cast("timestamp")).withWatermark("_at", "1 day")
-
-    known = flag_enrolled(dated(marks), enrollments, "_known").filter(F.col("_at") < F.lit(END_OF_FEED))
-    no_pair = F.col("student_id").isNull() | F.col("course_id").isNull()
-    columns = [f.strip().split()[0] for f in MARKS.split(", ")]
-    at_once = known.filter(F.col("_known") | no_pair).select(
-        *columns, F.when(~F.col("_known"), "not_enrolled").alias(REASON),
-        F.when(F.col("_known"), 0).cast("int").alias("waited_days"))
-
-    def event(feed: DataFrame, date: F.Column, status: F.Column, is_mark: bool) -> DataFrame:
-        return feed.select("student_id", "course_id", F.unix_date(date).alias("date"), status.cast("string").alias("status"),
-                           F.unix_date("arrived_on").alias("arrived"), F.lit(is_mark).alias("is_mark"), "_at")
-
-    nothing = F.lit(None)
-    held = event(known.filter(~F.col("_known") & ~no_pair), F.col("date"), F.col("status"), True).unionByName(
-        event(dated(late_enrollments).filter(F.col("_at") < F.lit(END_OF_FEED)), nothing.cast("date"), nothing, False))
-    decided = held.groupBy("student_id", "course_id").applyInPandasWithState(
-        decide, _HELD, "enrolled int, arrived array<int>, dates array<int>, statuses array<string>", "append",
-        GroupStateTimeout.EventTimeTimeout)
-    decided = decided.select("student_id", "course_id", F.date_from_unix_date("date").alias("date"), "status",
-                             F.date_from_unix_date("arrived").alias("arrived_on"), REASON, "waited_days")
-    return _write_checked(at_once.unionByName(decided), out_root, checkpoint)
+    spark, pair = enrollments.sparkSession, ["student_id", "course_id"]
+    columns = [f.split()[0] for f in MARKS.split(", ")]
+    from_start = enrollments.select(*pair, F.lit(FROM_THE_START).alias("arrived_on"))
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        arrived, decided = work_dir(spark, "arrived"), work_dir(spark, "decided")
+        batch.write.parquet(arrived)
+        rows = spark.read.schema(batch.schema).parquet(arrived)
+        (rows.filter(~F.col("is_mark")).select(*pair, "arrived_on")
+         .write.mode("overwrite").parquet(f"{checkpoint}/enrolled/batch_id={batch_id}"))
+        late = read_table(spark, f"{checkpoint}/enrolled", f"{_PAIRS}, batch_id bigint").drop("batch_id")
+        # enrollments of all days before this one have come
+        today = F.lit(late.agg(F.max("arrived_on")).first()[0]).cast("date")
+        since = late.unionByName(from_start).dropna(subset=pair).groupBy(*pair).agg(F.min("arrived_on").alias("since"))
+        waiting = rows.filter(F.col("is_mark") & (F.col("arrived_on") < F.lit(END_OF_FEED))).select(*columns)
+        if batch_id:
+            waiting = waiting.unionByName(spark.read.schema(MARKS).parquet(f"{checkpoint}/held/slot={(batch_id - 1) % 2}"))
+
+        last_day = F.date_add("arrived_on", hold_days)
+        in_time = F.coalesce(F.col("since") <= last_day, F.lit(False))
+        over = (F.col("since").isNotNull() | F.col("student_id").isNull() | F.col("course_id").isNull()
+                | F.coalesce(today > last_day, F.lit(False)))
+        (waiting.join(since, pair, "left").select(
+            *columns, F.when(~in_time, "not_enrolled").alias(REASON),
+            F.when(in_time, F.greatest(F.date_diff("since", "arrived_on"), F.lit(0))).alias("waited_days"),
+            (~in_time & ~over).alias("held")).write.parquet(decided))
+        done = spark.read.schema(f"{MARKS}, {REASON} string, waited_days int, held boolean").parquet(decided)
+        (done.filter("held").select(*columns).write.mode("overwrite")
+         .parquet(f"{checkpoint}/held/slot={batch_id % 2}"))
+        write_outcomes(done.filter("NOT held").drop("held"), out_root, batch_id)
+        discard(spark, arrived)
+        discard(spark, decided)
+
+    events = marks.select(*columns, F.lit(True).alias("is_mark")).unionByName(
+        late_enrollments.select(*pair, "arrived_on", F.lit(False).alias("is_mark")), allowMissingColumns=True)
+    query = (events.writeStream.foreachBatch(each)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+    return query

@@ -74,7 +74,7 @@ def test_marks_wait_for_their_enrollment(spark, tmp_path, deliveries):
         spark.createDataFrame([], schema).write.parquet(path)
 
     def run():
-        keyed.marks_awaiting_enrollment_stream(
+        return keyed.marks_awaiting_enrollment_stream(
             streams.file_stream(spark, paths["marks"], "attendance_feed", None), spark.readStream.schema(LATE).parquet(paths["late"]),
             enrolled, str(tmp_path / "out"), str(tmp_path / "ck"), hold_days=14)
 
@@ -85,7 +85,8 @@ def test_marks_wait_for_their_enrollment(spark, tmp_path, deliveries):
         run()
     for name, path in paths.items():
         keyed.end_feed(spark, path, rows[name][1])
-    run()
+    # all marks are decided together: no operator is called for each pair
+    assert not run().lastProgress.stateOperators
 
     want = []
     for student, course, session, status, arrived in marks:
