@@ -7,19 +7,15 @@ replayed after a failure replaces that part, and the next one joins its rows wit
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
-from itertools import chain
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from quadrangle.operators.rules import REASON, first_reason
+from quadrangle.operators.rules import REASON, first_reason, flag_known, flag_repeated_keys
 from quadrangle.plans.ingest import USER_COLUMNS, normalized_users, read_table, user_rules
 from quadrangle.session import discard, work_dir
-from quadrangle.streaming.jobs import write_checked_batch, write_outcomes
+from quadrangle.streaming.jobs import run_ingest_stream, write_outcomes
 
 #: Delivery day of the row that ends a feed.
 END_OF_FEED = dt.date(9999, 12, 30)
@@ -27,45 +23,22 @@ END_OF_FEED = dt.date(9999, 12, 30)
 FROM_THE_START = dt.date(1000, 1, 1)
 
 
-def _write_checked(rows: DataFrame, out_root: str, checkpoint: str) -> StreamingQuery:
-    """Write accepted and quarantined rows of every micro-batch until the source is drained."""
-    query = (rows.writeStream.outputMode("append")
-             .foreachBatch(lambda batch, batch_id: write_checked_batch(batch, out_root, batch_id))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
-    return query
-
-
 # --- people ----------------------------------------------------------------------------
 
-def first_of_key(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Accept a netid's row if it is the only one in this micro-batch and none was accepted before."""
-    first, second = next(frames), next(frames, None)
-    alone = len(first) == 1 and second is None
-    if alone and not state.exists and first[REASON].isna().all():
-        state.update((True,))
-        yield first
-        return
-    reason = "existing_key" if state.exists else "duplicate_key"
-    for frame in chain([first], [] if second is None else [second], frames):
-        # a row that stands alone here and failed a rule of its own keeps that reason
-        frame[REASON] = frame[REASON].where(frame[REASON].notna(), reason)
-        yield frame
-
-
 def unique_people_stream(people: DataFrame, out_root: str, checkpoint: str) -> StreamingQuery:
     """The users rules for arriving people, with every netid accepted once over all micro-batches.
 
     ``existing_key`` means accepted by an earlier micro-batch, ``duplicate_key`` that one
     micro-batch has several rows of that netid, of which none is accepted.
     """
-    checked = normalized_users(people).select(*USER_COLUMNS, first_reason(user_rules()).alias(REASON))
-    # pandas keeps numbers beside NULLs as floats, which would round large ids
-    as_text = checked.withColumn("address_id", F.col("address_id").cast("string")).filter(F.col("netid").isNotNull())
-    decided = as_text.groupBy("netid").applyInPandasWithState(
-        first_of_key, as_text.schema, "accepted boolean", "append", GroupStateTimeout.NoTimeout)
-    decided = decided.withColumn("address_id", F.col("address_id").cast("bigint"))
-    return _write_checked(checked.filter(F.col("netid").isNull()).unionByName(decided), out_root, checkpoint)
+    def check(batch: DataFrame, batch_id: int) -> DataFrame:
+        accepted = read_table(batch.sparkSession, f"{out_root}/accepted", "netid string, batch_id bigint")
+        rows = flag_repeated_keys(normalized_users(batch), "netid", "_dup")
+        rows = flag_known(rows, "netid", accepted.filter(F.col("batch_id") < batch_id), "_exists")
+        reason = first_reason([*user_rules(), ("existing_key", F.col("_exists")), ("duplicate_key", F.col("_dup"))])
+        return rows.select(*USER_COLUMNS, reason.alias(REASON))
+
+    return run_ingest_stream(people, check, out_root, checkpoint)
 
 
 # --- attendance marks ahead of their enrollment -------------------------------------------

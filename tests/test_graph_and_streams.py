@@ -99,7 +99,9 @@ def test_user_stream_keeps_netids_unique_across_batches(spark, tmp_path):
     landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
     for i, rows in enumerate(batches):
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{landing}/part={i}")
-        keyed.unique_people_stream(streams.file_stream(spark, landing, "users"), out, ck)
+        query = keyed.unique_people_stream(streams.file_stream(spark, landing, "users"), out, ck)
+        # all people are checked together: no operator is called for each netid
+        assert not query.lastProgress.stateOperators
     got = sorted((r.netid, r.reject_reason or "") for r in streams.ingest_output(
         spark, out, schema.replace("password string, ", "")).collect())
     assert got == [("abc0001", ""), ("abc0001", "existing_key"), ("abc0002", ""),
