@@ -14,10 +14,10 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from quadrangle.session import discard, work_dir
+from quadrangle.session import discard, staged, work_dir
 
 
 def prerequisite_edges(courses: DataFrame) -> DataFrame:
@@ -98,14 +98,16 @@ def longest_chain(edges: DataFrame, nodes: DataFrame) -> DataFrame:
             .select("course_id", F.when(F.col("src").isNull(), 0).otherwise(F.col("_depth")).cast("int").alias("depth")))
 
 
-def gathered_sketches(edges: DataFrame, sketches: DataFrame) -> DataFrame:
-    """``sketches`` (``node`` and distinct-count sketches) joined with those of all nodes that lead to each.
+def _union(sketch: str) -> Column:
+    """All sketches as one; NULL if there are none, as an empty one would have another precision."""
+    return F.when(F.count(sketch) > 0, F.hll_union_agg(sketch)).alias(sketch)
 
-    An edge hands what its ``src`` has gathered to its ``dst``. No pairs are written: a sketch has
-    the same size however much it stands for, and joining one twice changes nothing, so cycles and
-    many paths are harmless. A round hands on only what the last one changed, and the rounds end
-    when no count grows, after as many as the longest path has edges. Edges that end at other nodes
-    lead nowhere.
+
+def _spread_sketches(edges: DataFrame, sketches: DataFrame) -> DataFrame:
+    """``gathered_sketches`` where cycles leave no order.
+
+    Joining a sketch twice changes nothing, so cycles and many paths are harmless. A round hands on
+    only what the last one changed, and the rounds end when no count grows.
     """
     spark, names = sketches.sparkSession, [c for c in sketches.columns if c != "node"]
     size = sum((F.coalesce(F.hll_sketch_estimate(c), F.lit(0)) for c in names), F.lit(0)).alias("size")
@@ -122,6 +124,41 @@ def gathered_sketches(edges: DataFrame, sketches: DataFrame) -> DataFrame:
         sent = kept.join(state.filter("grown"), F.col("src") == F.col("node")).select(
             F.col("dst").alias("node"), *names, F.lit(None).cast("bigint").alias("size"))
         merged = state.select("node", *names, "size").unionByName(sent).groupBy("node").agg(
-            *[F.hll_union_agg(c).alias(c) for c in names], F.max("size").alias("before"))
+            *[_union(c) for c in names], F.max("size").alias("before"))
         state = merged.withColumn("size", size).select("node", *names, "size", F.expr("size > before").alias("grown"))
         old, path = path, work_dir(spark, "sketches")
+
+
+def gathered_sketches(edges: DataFrame, sketches: DataFrame) -> DataFrame:
+    """``sketches`` (``node`` and distinct-count sketches) joined with those of all nodes that lead to each.
+
+    An edge hands what its ``src`` has gathered to its ``dst``. No pairs are written: a sketch has
+    the same size however much it stands for. A node hands on once all that lead to it have done so,
+    and then leaves the rounds, so each edge carries one sketch. There are as many rounds as the
+    longest path has edges. Nodes in cycles, and those that cycles lead to, follow in
+    ``_spread_sketches``. Edges that end at other nodes lead nowhere.
+    """
+    spark, names = sketches.sparkSession, [c for c in sketches.columns if c != "node"]
+    folder, nodes = work_dir(spark, "gathered"), sketches.select("node").distinct()
+    links = staged(edges.where("src <> dst").select("src", "dst").distinct()
+                   .join(nodes.withColumnRenamed("node", "src"), "src", "left_semi")
+                   .join(nodes.withColumnRenamed("node", "dst"), "dst", "left_semi").select("src", "dst"), "links")
+    state, waiting = sketches, links
+    for step in itertools.count():
+        path, tally = f"{folder}/step={step}", Observation("nodes")
+        (state.join(waiting.select(F.col("dst").alias("_dst")).distinct(), F.col("node") == F.col("_dst"), "left")
+         .select(*sketches.columns, F.col("_dst").isNotNull().alias("waits"))
+         .observe(tally, F.count(F.when(F.col("waits"), 1)).alias("waiting"), F.count(F.lit(1)).alias("n"))
+         .write.partitionBy("waits").parquet(path))
+        counts = tally.get
+        if counts["waiting"] in (0, counts["n"]):
+            break
+        ready, rest = (spark.read.schema(sketches.schema).parquet(f"{path}/waits={w}") for w in ("false", "true"))
+        sent = links.join(ready.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), *names)
+        state = rest.unionByName(sent).groupBy("node").agg(*[_union(c) for c in names])
+        waiting = links.join(rest.select(F.col("node").alias("src")), "src", "left_semi")
+    done = spark.read.schema(sketches.schema).parquet(folder).where("waits = 'false'").select(*sketches.columns)
+    if not counts["waiting"]:
+        return done
+    return done.unionByName(_spread_sketches(waiting, spark.read.schema(sketches.schema).parquet(f"{path}/waits=true"))
+                            .select(*sketches.columns))

@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from quadrangle.operators import graph
 from quadrangle.plans.prerequisites import course_cancellation_impact, prerequisite_closure
 from quadrangle.sources.schemas import RAW
 from quadrangle.sources.tables import read_raw
@@ -24,6 +25,19 @@ def test_cycles_repeats_and_missing_courses(spark):
     assert got == {1: (4, 3), 2: (1, 2), 3: (0, 2), 4: (1, 1), 5: (1, 1), 6: (0, 0)}
 
 
+def test_courses_without_cycles_hand_on_once(spark, monkeypatch):
+    """1 leads to 2 and 3, both lead to 4, and 4 to 5; 1 leads to 5 too. None needs the rounds of cycles."""
+    def repeated(*_):
+        raise AssertionError("an ordered graph was gathered in repeated rounds")
+
+    monkeypatch.setattr(graph, "_spread_sketches", repeated)
+    edges = spark.createDataFrame([(1, 2), (1, 3), (2, 4), (3, 4), (4, 5), (1, 5), (5, 5), (5, 9)], "src int, dst int")
+    own = spark.range(1, 7).selectExpr("CAST(id AS INT) AS node", "id AS item").groupBy("node").agg(
+        F.hll_sketch_agg("item", 12).alias("items"))
+    got = graph.gathered_sketches(edges, own).select("node", F.hll_sketch_estimate("items")).collect()
+    assert sorted(map(tuple, got)) == [(1, 1), (2, 2), (3, 2), (4, 4), (5, 5), (6, 1)]
+
+
 @pytest.mark.parametrize("folder", ["small", "odd"])
 def test_estimates_are_within_five_percent(spark, request, folder):
     courses, enrollments = (read_raw(spark, request.getfixturevalue(folder), t) for t in ("courses", "enrollments"))
