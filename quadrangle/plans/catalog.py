@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quadrangle.session import staged
 from quadrangle.sources.tables import read_raw
 
 
@@ -168,16 +169,24 @@ def run_course_capacity_pressure(spark: SparkSession, root: str) -> DataFrame:
     return course_capacity_pressure(*(read_raw(spark, root, t) for t in ("courses", "enrollments", "rooms")))
 
 
+#: Pairs of courses that one task counts.
+PAIRS_PER_TASK = 2_000_000
+
+
 def course_companions(enrollments: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` other courses that most of a course's students also take.
 
     ``share`` is the part of the course's students who take the companion. Equal numbers of
     shared students rank by the smaller companion first.
     """
-    taken = enrollments.select("student_id", "course_id").dropna().distinct()
-    sizes = taken.groupBy("course_id").agg(F.count(F.lit(1)).alias("_size"))
-    other = taken.select("student_id", F.col("course_id").alias("companion_id"))
-    shared = (taken.join(other, "student_id").filter(F.col("course_id") < F.col("companion_id"))
+    taken = staged(enrollments.select("student_id", "course_id").dropna().groupBy("student_id")
+                   .agg(F.sort_array(F.collect_set("course_id")).alias("courses")), "courses-taken")
+    sizes = taken.select(F.explode("courses").alias("course_id")).groupBy("course_id").agg(F.count(F.lit(1)).alias("_size"))
+    n_pairs = taken.agg(F.sum(F.expr("size(courses) * (size(courses) - 1L) div 2"))).first()[0] or 0
+    # as many tasks as keep the counts of each small, however many pairs there are
+    shared = (taken.select("courses", F.posexplode("courses").alias("_at", "course_id"))
+              .select("course_id", F.explode(F.expr("slice(courses, _at + 2, size(courses))")).alias("companion_id"))
+              .repartition(1 + n_pairs // PAIRS_PER_TASK, "course_id", "companion_id")
               .groupBy("course_id", "companion_id").agg(F.count(F.lit(1)).alias("n_shared")))
     # each pair is counted once and then listed for both of its courses
     both = shared.select("n_shared", F.explode(F.array(

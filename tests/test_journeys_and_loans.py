@@ -84,3 +84,13 @@ def test_room_pressure_and_companions(spark):
     assert got == {(a, 1, 4, 2, 4, 0.5), (a, 9, 4, 2, None, None), (b, 2, 1, 1, 0, None)}
     got = {tuple(r) for r in catalog.course_companions(taken, k=1).collect()}
     assert got == {(a, c, 2, 1.0, 1), (b, a, 1, 1.0, 1), (c, a, 2, 1.0, 1)}
+
+
+def test_companions_are_counted_by_as_many_tasks_as_there_are_pairs_for(spark, monkeypatch):
+    """40 students take the same 6 courses: 600 pairs, so 7 tasks of about 100, and equal counts."""
+    monkeypatch.setattr(catalog, "PAIRS_PER_TASK", 100)
+    taken = spark.range(240).selectExpr("CAST(id DIV 6 AS STRING) AS student_id", "CAST(id % 6 AS DECIMAL(7,2)) AS course_id")
+    companions = catalog.course_companions(taken)
+    plan = companions._jdf.queryExecution().executedPlan().toString()
+    assert "companion_id" in plan and ", 7), REPARTITION_BY_NUM" in plan
+    assert companions.count() == 30 and companions.where("n_shared = 40 AND share = 1").count() == 30
